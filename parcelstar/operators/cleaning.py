@@ -5,9 +5,10 @@ below in a fixed order.  Order matters: the imputed carrier feeds the cost
 medians, and the imputed, rounded costs feed the outlier statistics, which
 are computed over every kept record, including those dropped at the end.
 
-Each statistic is a one-row (or one-row-per-carrier) aggregate joined back to
-the rows, so the work stays distributed: partial aggregates are combined on
-the executors, and only a handful of rows is broadcast.
+Each global statistic is a scalar subquery: Spark computes it once with
+partial aggregation on the executors and substitutes the single value into
+the row-wise expression.  Per-carrier medians form a table with one row per
+carrier, joined back on the carrier id.
 """
 
 from __future__ import annotations
@@ -47,10 +48,8 @@ def safe_parse_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def impute_mode(df: DataFrame, col: str, fallback: str) -> DataFrame:
     """NULL ``col`` becomes its most frequent value (the smallest on ties),
     or ``fallback`` when every value is NULL."""
-    mode = df.agg(F.mode(F.col(col), True).alias("_mode"))
-    return (df.crossJoin(F.broadcast(mode))
-            .withColumn(col, F.coalesce(F.col(col), F.col("_mode"), F.lit(fallback)))
-            .drop("_mode"))
+    mode = df.agg(F.mode(F.col(col), True)).scalar()
+    return df.withColumn(col, F.coalesce(F.col(col), mode, F.lit(fallback)))
 
 
 def impute_from_column(df: DataFrame, col: str, source: str) -> DataFrame:
@@ -68,15 +67,13 @@ def impute_group_median(df: DataFrame, col: str, by: str, final_fill: float = 0.
     filled = (df.join(medians, F.col(by).eqNullSafe(F.col("_group_key")), "left")
               .withColumn(col, F.coalesce(F.col(col), F.col("_group_median")))
               .drop("_group_key", "_group_median"))
-    overall = filled.agg(F.median(col).alias("_overall_median"))
-    return (filled.crossJoin(F.broadcast(overall))
-            .withColumn(col, F.coalesce(F.col(col), F.col("_overall_median"), F.lit(float(final_fill))))
-            .drop("_overall_median"))
+    overall = filled.agg(F.median(col)).scalar()
+    return filled.withColumn(col, F.coalesce(F.col(col), overall, F.lit(float(final_fill))))
 
 
-def zscore(col: str, mean: str, std: str):
+def zscore(col: str, mean, std):
     """``|x - mean| / std`` (population std); NULL when std is 0."""
-    return safe_ratio(F.abs(F.col(col) - F.col(mean)), F.col(std))
+    return safe_ratio(F.abs(F.col(col) - mean), std)
 
 
 def cap_outliers(df: DataFrame, col: str, threshold: float = config.OUTLIER_ZSCORE,
@@ -85,21 +82,17 @@ def cap_outliers(df: DataFrame, col: str, threshold: float = config.OUTLIER_ZSCO
     either tail) with the interpolated ``q`` quantile of the column, rounded
     to 4 places.  A constant column flags nothing; unflagged values above the
     quantile stay as they are."""
-    stats = df.agg(F.avg(col).alias("_mean"), F.stddev_pop(col).alias("_std"),
-                   F.percentile(F.col(col), q).alias("_cap"))
-    flagged = zscore(col, "_mean", "_std") > F.lit(threshold)
-    return (df.crossJoin(F.broadcast(stats))
-            .withColumn(col, F.when(flagged, r4("_cap")).otherwise(F.col(col)))
-            .drop("_mean", "_std", "_cap"))
+    stats = df.agg(F.struct(F.avg(col).alias("mean"), F.stddev_pop(col).alias("std"),
+                            F.percentile(F.col(col), q).alias("cap"))).scalar()
+    flagged = zscore(col, stats["mean"], stats["std"]) > F.lit(threshold)
+    return df.withColumn(col, F.when(flagged, r4(stats["cap"])).otherwise(F.col(col)))
 
 
 def flag_outliers(df: DataFrame, col: str, threshold: float = config.OUTLIER_ZSCORE,
                   flag: str = "is_outlier") -> DataFrame:
     """Add a boolean column marking population z-scores above ``threshold``."""
-    stats = df.agg(F.avg(col).alias("_mean"), F.stddev_pop(col).alias("_std"))
-    return (df.crossJoin(F.broadcast(stats))
-            .withColumn(flag, F.coalesce(zscore(col, "_mean", "_std") > F.lit(threshold), F.lit(False)))
-            .drop("_mean", "_std"))
+    stats = df.agg(F.struct(F.avg(col).alias("mean"), F.stddev_pop(col).alias("std"))).scalar()
+    return df.withColumn(flag, F.coalesce(zscore(col, stats["mean"], stats["std"]) > F.lit(threshold), F.lit(False)))
 
 
 def repair_delivery_dates(df: DataFrame, days: int = config.EARLY_DELIVERY_REPAIR_DAYS) -> DataFrame:

@@ -148,14 +148,12 @@ def build_fact_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def add_order_flags(df: DataFrame, q: float = config.HIGH_VALUE_QUANTILE) -> DataFrame:
     """is_on_time, is_critical and is_high_value (value at or above the
     interpolated ``q`` quantile of all order values)."""
-    edge = df.agg(F.percentile(F.col("order_value"), q).alias("_edge"))
-    return (df.crossJoin(F.broadcast(edge))
-            .withColumns({
-                "is_on_time": (F.lit(1) - F.col("is_late")).cast("int"),
-                "is_critical": (F.col("priority_level") == "Critical").cast("int"),
-                "is_high_value": F.coalesce((F.col("order_value") >= F.col("_edge")).cast("int"), F.lit(0)),
-            })
-            .drop("_edge"))
+    edge = df.agg(F.percentile(F.col("order_value"), q)).scalar()
+    return df.withColumns({
+        "is_on_time": (F.lit(1) - F.col("is_late")).cast("int"),
+        "is_critical": (F.col("priority_level") == "Critical").cast("int"),
+        "is_high_value": F.coalesce((F.col("order_value") >= edge).cast("int"), F.lit(0)),
+    })
 
 
 def build_analytics_dataset(fact: DataFrame, dim_carrier: DataFrame, dim_warehouse: DataFrame,
@@ -239,6 +237,16 @@ class Star:
         return self._get("analytics", lambda: build_analytics_dataset(
             self.fact, self.dim_carrier, self.dim_warehouse, self.dim_product))
 
+    def available(self) -> dict[str, DataFrame]:
+        """The modelled tables this star holds or can build, by name."""
+        out = {}
+        for name, df in self._tables.items():
+            if name not in ("clean_orders", "clean_order_lines"):
+                out[name] = df
+        if self.raw is not None:
+            out.update(self.tables())
+        return out
+
     def tables(self) -> dict[str, DataFrame]:
         """The seven modelled tables by name."""
         return {
