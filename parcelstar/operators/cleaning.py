@@ -5,15 +5,15 @@ below in a fixed order.  Order matters: the imputed carrier feeds the cost
 medians, and the imputed, rounded costs feed the outlier statistics, which
 are computed over every kept record, including those dropped at the end.
 
-Each global statistic is a scalar subquery: Spark computes it once with
-partial aggregation on the executors and substitutes the single value into
-the row-wise expression.  Per-carrier medians form a table with one row per
+Each global statistic is one aggregate job (partial aggregation on the
+executors, a single result row) whose value enters the row-wise expression
+as a literal.  Per-carrier medians form a table with one row per
 carrier, joined back on the carrier id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,18 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str] | str, order_by: str) -> Da
     return picked.select(*keys, *[F.col(f"_first.`{c}`").alias(c) for c in others]).select(*df.columns)
 
 
+def _statistic(one_row: DataFrame) -> dict:
+    """Evaluate a global aggregate (one row) now and return its fields as
+    literal Columns.
+
+    The statistics of the cleaning chain depend on each other; evaluated
+    lazily, each would carry the plans of all earlier ones and rerun them.
+    Evaluated one by one, each is a single aggregate job (partial
+    aggregation on every task, one tiny result row) over its input."""
+    row = one_row.first()
+    return {f.name: F.lit(row[f.name]).cast(f.dataType) for f in one_row.schema.fields}
+
+
 def safe_parse_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Parse ``yyyy-MM-dd`` text columns to dates; anything else is NULL.
     Columns that are absent are skipped."""
@@ -48,8 +60,8 @@ def safe_parse_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def impute_mode(df: DataFrame, col: str, fallback: str) -> DataFrame:
     """NULL ``col`` becomes its most frequent value (the smallest on ties),
     or ``fallback`` when every value is NULL."""
-    mode = df.agg(F.mode(F.col(col), True)).scalar()
-    return df.withColumn(col, F.coalesce(F.col(col), mode, F.lit(fallback)))
+    mode = _statistic(df.agg(F.mode(F.col(col), True).alias("v")))
+    return df.withColumn(col, F.coalesce(F.col(col), mode["v"], F.lit(fallback)))
 
 
 def impute_from_column(df: DataFrame, col: str, source: str) -> DataFrame:
@@ -67,8 +79,8 @@ def impute_group_median(df: DataFrame, col: str, by: str, final_fill: float = 0.
     filled = (df.join(medians, F.col(by).eqNullSafe(F.col("_group_key")), "left")
               .withColumn(col, F.coalesce(F.col(col), F.col("_group_median")))
               .drop("_group_key", "_group_median"))
-    overall = filled.agg(F.median(col)).scalar()
-    return filled.withColumn(col, F.coalesce(F.col(col), overall, F.lit(float(final_fill))))
+    overall = _statistic(filled.agg(F.median(col).alias("v")))
+    return filled.withColumn(col, F.coalesce(F.col(col), overall["v"], F.lit(float(final_fill))))
 
 
 def zscore(col: str, mean, std):
@@ -82,8 +94,8 @@ def cap_outliers(df: DataFrame, col: str, threshold: float = config.OUTLIER_ZSCO
     either tail) with the interpolated ``q`` quantile of the column, rounded
     to 4 places.  A constant column flags nothing; unflagged values above the
     quantile stay as they are."""
-    stats = df.agg(F.struct(F.avg(col).alias("mean"), F.stddev_pop(col).alias("std"),
-                            F.percentile(F.col(col), q).alias("cap"))).scalar()
+    stats = _statistic(df.agg(F.avg(col).alias("mean"), F.stddev_pop(col).alias("std"),
+                              F.percentile(F.col(col), q).alias("cap")))
     flagged = zscore(col, stats["mean"], stats["std"]) > F.lit(threshold)
     return df.withColumn(col, F.when(flagged, r4(stats["cap"])).otherwise(F.col(col)))
 
@@ -91,7 +103,7 @@ def cap_outliers(df: DataFrame, col: str, threshold: float = config.OUTLIER_ZSCO
 def flag_outliers(df: DataFrame, col: str, threshold: float = config.OUTLIER_ZSCORE,
                   flag: str = "is_outlier") -> DataFrame:
     """Add a boolean column marking population z-scores above ``threshold``."""
-    stats = df.agg(F.struct(F.avg(col).alias("mean"), F.stddev_pop(col).alias("std"))).scalar()
+    stats = _statistic(df.agg(F.avg(col).alias("mean"), F.stddev_pop(col).alias("std")))
     return df.withColumn(flag, F.coalesce(zscore(col, stats["mean"], stats["std"]) > F.lit(threshold), F.lit(False)))
 
 
@@ -148,7 +160,7 @@ def reprice_lines(df: DataFrame) -> DataFrame:
             .withColumn("line_total", r2(F.col("quantity") * F.col("unit_price") * (F.lit(1.0) - F.col("discount")))))
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
+def clean_orders(raw: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """One typed, repaired row per order from raw order header records.
 
     Steps: normalize names; keep the smallest record_no per order_id; parse
@@ -156,11 +168,20 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     one; impute cost (carrier median, then overall median, then 0); round
     cost; cap cost outliers; repair early deliveries and negative amounts;
     normalize status and priority; drop rows without id or order date.
+
+    The four chained statistics (mode, carrier medians, overall median,
+    mean/stddev/P99) each read the deduplicated orders.  ``stage``, when
+    given, materializes them once (for example as a Parquet table in the
+    shared work folder, see :func:`parquet_stage`) so that the
+    deduplication shuffle runs once and each statistic scans only the
+    columns it needs.
     """
     df = normalize_columns(raw)
     df = dedupe_by_key(df, "order_id", "record_no")
     df = df.drop("record_no", "extracted_at")
     df = safe_parse_dates(df, ORDER_DATE_COLUMNS)
+    if stage is not None:
+        df = stage(df)
     df = impute_mode(df, "carrier_id", config.FALLBACK_CARRIER)
     df = impute_from_column(df, "actual_delivery_date", "expected_delivery_date")
     df = impute_group_median(df, "shipping_cost", "carrier_id")
@@ -173,6 +194,15 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in CLEAN_ORDERS.fields])
 
 
+def parquet_stage(path: str) -> Callable[[DataFrame], DataFrame]:
+    """A ``stage`` for :func:`clean_orders` that writes the intermediate
+    table to ``path`` (replacing it) and reads it back."""
+    def stage(df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
+    return stage
+
+
 def clean_order_lines(raw_lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Valid, repriced lines of clean orders.
 

@@ -19,7 +19,7 @@ from parcelstar import config
 from parcelstar.functions import dates as d
 from parcelstar.functions.labels import delay_bucket
 from parcelstar.functions.numeric import money_mean, money_sum, r2, r4, safe_ratio
-from parcelstar.operators.cleaning import clean_order_lines, clean_orders
+from parcelstar.operators.cleaning import clean_order_lines, clean_orders, parquet_stage
 from parcelstar.sources.schemas import ANALYTICS, FACT_ORDERS
 from parcelstar.sources.tables import RawTables
 
@@ -181,11 +181,17 @@ class Star:
 
     spark: SparkSession
     raw: RawTables | None = None
+    staging_dir: str | None = None
     _tables: dict = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_source(cls, spark: SparkSession, source_dir: str, fmt: str = "parquet") -> "Star":
-        return cls(spark, RawTables(spark, source_dir, fmt))
+    def from_source(cls, spark: SparkSession, source_dir: str, fmt: str = "parquet",
+                    staging_dir: str | None = None) -> "Star":
+        """Clean and model the raw tables of ``source_dir``.  With
+        ``staging_dir`` (a folder in the shared work area), the deduplicated
+        orders that the cleaning statistics read, and the fact, are written
+        there once and read back, which also cuts their lineage."""
+        return cls(spark, RawTables(spark, source_dir, fmt), staging_dir)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, **tables: DataFrame) -> "Star":
@@ -202,7 +208,8 @@ class Star:
 
     @property
     def clean_orders(self) -> DataFrame:
-        return self._get("clean_orders", lambda: clean_orders(self.raw.order_headers))
+        stage = parquet_stage(f"{self.staging_dir}/orders_first") if self.staging_dir else None
+        return self._get("clean_orders", lambda: clean_orders(self.raw.order_headers, stage))
 
     @property
     def clean_order_lines(self) -> DataFrame:
@@ -230,7 +237,15 @@ class Star:
 
     @property
     def fact(self) -> DataFrame:
-        return self._get("fact_orders", lambda: build_fact_orders(self.clean_orders, self.clean_order_lines))
+        def build():
+            fact = build_fact_orders(self.clean_orders, self.clean_order_lines)
+            if self.staging_dir:
+                # Written once, the fact serves every scan of a report (its
+                # subqueries, the analytics table's percentile) without
+                # recomputing the line rollup and its join.
+                fact = parquet_stage(f"{self.staging_dir}/fact_orders")(fact)
+            return fact
+        return self._get("fact_orders", build)
 
     @property
     def analytics(self) -> DataFrame:

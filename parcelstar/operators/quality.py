@@ -65,27 +65,29 @@ def quality_report(before: DataFrame, after: DataFrame, dataset: str) -> DataFra
     distinct values and the rows cleaning removed.
 
     ``missing_after`` is NULL for a column the cleaned table no longer has.
+    Each side is one aggregate job yielding a single row of counters, so
+    each table is scanned once; the report is built from those counters.
     """
     cols = before.columns
     b = before.agg(F.count(F.lit(1)).alias("__rows"),
                    *[F.count_if(F.col(_q(c)).isNull()).alias("m_" + c) for c in cols],
-                   *[F.count_distinct(F.col(_q(c))).alias("u_" + c) for c in cols])
+                   *[F.count_distinct(F.col(_q(c))).alias("u_" + c) for c in cols]).first()
     kept = [c for c in cols if c in after.columns]
-    a = after.agg(F.count(F.lit(1)).alias("__rows"), *[F.count_if(F.col(_q(c)).isNull()).alias("m_" + c) for c in kept])
-    rows_before, rows_after = b.select("__rows").scalar(), a.select("__rows").scalar()
-    miss_b = _long_rows(b, cols, "m_", "missing_before")
-    uniq = _long_rows(b, cols, "u_", "n_unique")
-    miss_a = _long_rows(a, kept, "m_", "missing_after")
-    types = before.sparkSession.createDataFrame(
-        [(c, before.schema[c].dataType.simpleString()) for c in cols], "column string, dtype string")
-    return (types.join(miss_b, "column").join(uniq, "column").join(miss_a, "column", "left")
-            .select(F.lit(dataset).alias("dataset"), "column", "dtype",
-                    F.col("missing_before").cast("long").alias("missing_before"),
-                    r2(F.lit(100.0) * F.col("missing_before") / rows_before).alias("missing_pct_before"),
-                    F.col("missing_after").cast("long").alias("missing_after"),
-                    F.col("n_unique").cast("long").alias("n_unique"),
-                    rows_before.cast("long").alias("rows_before"), rows_after.cast("long").alias("rows_after"),
-                    (rows_before - rows_after).cast("long").alias("rows_dropped")))
+    a = after.agg(F.count(F.lit(1)).alias("__rows"),
+                  *[F.count_if(F.col(_q(c)).isNull()).alias("m_" + c) for c in kept]).first()
+    rows_before, rows_after = int(b["__rows"]), int(a["__rows"])
+    rows = [(dataset, c, before.schema[c].dataType.simpleString(), int(b["m_" + c]),
+             int(a["m_" + c]) if c in kept else None, int(b["u_" + c])) for c in cols]
+    report = before.sparkSession.createDataFrame(
+        rows, "dataset string, column string, dtype string, missing_before bigint, missing_after bigint, "
+              "n_unique bigint")
+    return report.select(
+        "dataset", "column", "dtype", "missing_before",
+        r2(F.lit(100.0) * F.col("missing_before") / F.lit(float(rows_before)) if rows_before else F.lit(None))
+        .cast("double").alias("missing_pct_before"),
+        "missing_after", "n_unique", F.lit(rows_before).cast("long").alias("rows_before"),
+        F.lit(rows_after).cast("long").alias("rows_after"),
+        F.lit(rows_before - rows_after).cast("long").alias("rows_dropped"))
 
 
 def profile_columns(df: DataFrame, date_col: str = "order_date") -> DataFrame:

@@ -24,7 +24,7 @@ from parcelstar.streaming import intake
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
-    return Star.from_source(spark, source_dir)
+    return Star.from_source(spark, source_dir, staging_dir=new_run_dir(spark, "staging"))
 
 
 def _written(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:

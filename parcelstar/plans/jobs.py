@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from parcelstar.operators.cleaning import clean_order_lines, clean_orders
+from parcelstar.operators.cleaning import clean_order_lines, clean_orders, parquet_stage
 from parcelstar.operators.model import Star, build_analytics_dataset
 from parcelstar.operators.quality import quality_report
 from parcelstar.plans.kpis import KPI_TABLES, kpi_tables, top_worst_carriers
@@ -78,7 +78,7 @@ def write_clean_orders(raw: RawTables, dest: str) -> DataFrame:
     (computed against the written table); return the written orders."""
     spark = raw.spark
     orders_path = _path(dest, "clean_orders")
-    write_parquet(clean_orders(raw.order_headers), orders_path)
+    write_parquet(clean_orders(raw.order_headers, parquet_stage(_path(dest, "_staging", "orders_first"))), orders_path)
     orders = read_parquet(spark, orders_path, CLEAN_ORDERS)
     write_parquet(quality_report(raw.order_headers, orders, "orders"), _path(dest, "orders_quality_report"))
     return orders

@@ -46,7 +46,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     A local session without one gets a new private folder, which is then set
     as its checkpoint folder; a cluster session without one is an error."""
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    root = configured or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
