@@ -22,6 +22,7 @@ from parcelstar import config
 from parcelstar.functions.dates import parse_iso_date
 from parcelstar.functions.labels import normalize_category
 from parcelstar.functions.numeric import r2, r4, safe_ratio
+from parcelstar.operators.quantiles import exact_quantiles
 from parcelstar.sources.schemas import CLEAN_ORDER_LINES, CLEAN_ORDERS
 from parcelstar.sources.tables import normalize_columns
 
@@ -38,7 +39,7 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str] | str, order_by: str) -> Da
     return picked.select(*keys, *[F.col(f"_first.`{c}`").alias(c) for c in others]).select(*df.columns)
 
 
-def _statistic(one_row: DataFrame) -> dict:
+def _statistic(one_row: DataFrame, empty_ok: bool = False) -> dict:
     """Evaluate a global aggregate (one row) now and return its fields as
     literal Columns.
 
@@ -47,6 +48,8 @@ def _statistic(one_row: DataFrame) -> dict:
     Evaluated one by one, each is a single aggregate job (partial
     aggregation on every task, one tiny result row) over its input."""
     row = one_row.first()
+    if row is None and empty_ok:
+        return {f.name: F.lit(None).cast(f.dataType) for f in one_row.schema.fields}
     return {f.name: F.lit(row[f.name]).cast(f.dataType) for f in one_row.schema.fields}
 
 
@@ -73,13 +76,16 @@ def impute_group_median(df: DataFrame, col: str, by: str, final_fill: float = 0.
     """NULL ``col`` becomes the median of its ``by`` group; what is still
     NULL becomes the median of the column so filled, then ``final_fill``.
 
-    The per-group medians form a table with one row per distinct ``by``
-    value; adaptive execution broadcasts it once its real size is known."""
-    medians = df.groupBy(F.col(by).alias("_group_key")).agg(F.median(col).alias("_group_median"))
+    Medians are exact (:func:`exact_quantiles`), computed without holding a
+    group's values in one task; the per-group medians form a table with one
+    row per distinct ``by`` value, which adaptive execution broadcasts once
+    its real size is known."""
+    medians = exact_quantiles(df, col, [0.5], by=[by]).select(
+        F.col(by).alias("_group_key"), F.col("q0").alias("_group_median"))
     filled = (df.join(medians, F.col(by).eqNullSafe(F.col("_group_key")), "left")
               .withColumn(col, F.coalesce(F.col(col), F.col("_group_median")))
               .drop("_group_key", "_group_median"))
-    overall = _statistic(filled.agg(F.median(col).alias("v")))
+    overall = _statistic(exact_quantiles(filled, col, [0.5]).select(F.col("q0").alias("v")), empty_ok=True)
     return filled.withColumn(col, F.coalesce(F.col(col), overall["v"], F.lit(float(final_fill))))
 
 
@@ -94,8 +100,9 @@ def cap_outliers(df: DataFrame, col: str, threshold: float = config.OUTLIER_ZSCO
     either tail) with the interpolated ``q`` quantile of the column, rounded
     to 4 places.  A constant column flags nothing; unflagged values above the
     quantile stay as they are."""
-    stats = _statistic(df.agg(F.avg(col).alias("mean"), F.stddev_pop(col).alias("std"),
-                              F.percentile(F.col(col), q).alias("cap")))
+    stats = _statistic(df.agg(F.avg(col).alias("mean"), F.stddev_pop(col).alias("std")))
+    cap = _statistic(exact_quantiles(df, col, [q]).select(F.col("q0").alias("cap")), empty_ok=True)
+    stats["cap"] = cap["cap"]
     flagged = zscore(col, stats["mean"], stats["std"]) > F.lit(threshold)
     return df.withColumn(col, F.when(flagged, r4(stats["cap"])).otherwise(F.col(col)))
 

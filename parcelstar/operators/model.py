@@ -20,6 +20,7 @@ from parcelstar.functions import dates as d
 from parcelstar.functions.labels import delay_bucket
 from parcelstar.functions.numeric import money_mean, money_sum, r2, r4, safe_ratio
 from parcelstar.operators.cleaning import clean_order_lines, clean_orders, parquet_stage
+from parcelstar.operators.quantiles import exact_quantiles
 from parcelstar.sources.schemas import ANALYTICS, FACT_ORDERS
 from parcelstar.sources.tables import RawTables
 
@@ -148,7 +149,7 @@ def build_fact_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def add_order_flags(df: DataFrame, q: float = config.HIGH_VALUE_QUANTILE) -> DataFrame:
     """is_on_time, is_critical and is_high_value (value at or above the
     interpolated ``q`` quantile of all order values)."""
-    edge = df.agg(F.percentile(F.col("order_value"), q)).scalar()
+    edge = exact_quantiles(df, "order_value", [q]).select("q0").scalar()
     return df.withColumns({
         "is_on_time": (F.lit(1) - F.col("is_late")).cast("int"),
         "is_critical": (F.col("priority_level") == "Critical").cast("int"),

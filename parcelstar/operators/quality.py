@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from parcelstar import config
 from parcelstar.functions.dates import parse_iso_date
 from parcelstar.functions.numeric import MONEY, r2, round_half_even
+from parcelstar.operators.quantiles import exact_quantiles
 
 
 def _q(c: str) -> str:
@@ -130,12 +131,13 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] = NUMERIC_PROFILE) -> Da
     per = stacked.groupBy("variable").agg(
         F.count("value").alias("count"),
         F.try_divide(F.sum(F.col("value").cast(MONEY)).cast("double"), F.count("value")).alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("q"), F.max("value").alias("max"))
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+    quartiles = exact_quantiles(stacked, "value", [0.25, 0.5, 0.75], by=["variable"])
     order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("variable"))
-    return per.select("variable", "count", r2("mean").alias("mean"), r2("std").alias("std"), r2("min").alias("min"),
-                      r2(F.col("q")[0]).alias("p25"), r2(F.col("q")[1]).alias("p50"), r2(F.col("q")[2]).alias("p75"),
-                      r2("max").alias("max")).orderBy(order)
+    return (per.join(quartiles, "variable", "left")
+            .select("variable", "count", r2("mean").alias("mean"), r2("std").alias("std"), r2("min").alias("min"),
+                    r2("q0").alias("p25"), r2("q1").alias("p50"), r2("q2").alias("p75"), r2("max").alias("max"))
+            .orderBy(order))
 
 
 def check_contract(spark: SparkSession, tables: Mapping[str, DataFrame],

@@ -18,6 +18,7 @@ from parcelstar.functions import aggregates as A
 from parcelstar.functions.labels import grade, late_rate_status, one_decimal_text, revenue_text
 from parcelstar.functions.numeric import MONEY, growth_pct, pct, r2, round_half_even, safe_ratio
 from parcelstar.operators.measures import slice_orders
+from parcelstar.operators.quantiles import exact_quantiles
 
 
 def _known(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
@@ -387,13 +388,12 @@ def product_delivery_performance(lines: DataFrame, fact: DataFrame) -> DataFrame
 
 def lead_time_percentiles_by_carrier(fact: DataFrame) -> DataFrame:
     """Exact, linearly interpolated median, 90th and 95th percentile of lead
-    time per carrier.  Lead times are whole days, so each group's
-    aggregation buffer holds one counter per distinct day count."""
-    per = fact.groupBy("carrier_id").agg(
-        A.orders().alias("total_orders"),
-        F.percentile(F.col("lead_time_days"), [0.5, 0.9, 0.95]).alias("_p"))
-    return (per.select("carrier_id", "total_orders", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"),
-                       F.col("_p")[2].alias("p95"))
+    time per carrier (see :func:`exact_quantiles`)."""
+    per = fact.groupBy("carrier_id").agg(A.orders().alias("total_orders")).alias("o")
+    q = exact_quantiles(fact, "lead_time_days", [0.5, 0.9, 0.95], by=["carrier_id"]).alias("q")
+    return (per.join(q, F.col("o.carrier_id").eqNullSafe(F.col("q.carrier_id")), "left")
+            .select(F.col("o.carrier_id").alias("carrier_id"), "total_orders", F.col("q0").alias("p50"),
+                    F.col("q1").alias("p90"), F.col("q2").alias("p95"))
             .orderBy("carrier_id"))
 
 
