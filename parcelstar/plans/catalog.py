@@ -430,6 +430,11 @@ def monthly_worst_warehouses(spark, source_dir):
     return reports.monthly_worst_warehouses(_star(spark, source_dir).fact, n=5)
 
 
+def warehouse_carrier_late_matrix(spark, source_dir):
+    s = _star(spark, source_dir)
+    return reports.warehouse_carrier_late_matrix(s.fact, s.dim_warehouse, s.dim_carrier)
+
+
 def kpi_by_customer_segment(spark, source_dir):
     s = _star(spark, source_dir)
     return reports.kpi_by_customer_segment(s.fact, s.dim_customer)

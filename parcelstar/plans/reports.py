@@ -478,3 +478,22 @@ def revenue_by_region_formatted(fact: DataFrame) -> DataFrame:
     per = fact.groupBy("region").agg(A.money_total("order_value").alias("total_revenue"))
     return (per.select("region", "total_revenue", revenue_text("total_revenue").alias("revenue_text"))
             .orderBy(F.col("region").asc_nulls_first()))
+
+
+def warehouse_carrier_late_matrix(fact: DataFrame, dim_warehouse: DataFrame, dim_carrier: DataFrame) -> DataFrame:
+    """Late rate per (warehouse, carrier) pair of known warehouses and
+    carriers, with the pair's gap to its warehouse's pooled late rate, in
+    points: which carrier does worst out of which hub.  The fact is reduced
+    to one row per pair before the names are joined."""
+    pairs = (_known(_known(fact, dim_warehouse, "warehouse_id"), dim_carrier, "carrier_id")
+             .groupBy("warehouse_id", "carrier_id").agg(A.orders().alias("total_orders"), A.late().alias("late_orders")))
+    in_wh = Window.partitionBy("warehouse_id")
+    pairs = pairs.withColumns({
+        "late_rate_pct": pct("late_orders", "total_orders"),
+        "warehouse_late_rate_pct": pct(F.sum("late_orders").over(in_wh), F.sum("total_orders").over(in_wh)),
+    }).withColumn("gap_points", F.col("late_rate_pct") - F.col("warehouse_late_rate_pct"))
+    return (pairs.join(F.broadcast(dim_warehouse.select("warehouse_id", "warehouse_name")), "warehouse_id")
+            .join(F.broadcast(dim_carrier.select("carrier_id", "carrier_name")), "carrier_id")
+            .select("warehouse_id", "warehouse_name", "carrier_id", "carrier_name", "total_orders", "late_orders",
+                    "late_rate_pct", "warehouse_late_rate_pct", "gap_points")
+            .orderBy("warehouse_id", "carrier_id"))
