@@ -29,6 +29,10 @@ from pyspark.sql import functions as F
 
 BUCKETS_PER_DOUBLING = 16
 
+# Up to this many input rows, Spark's ``percentile`` is used: its value->count
+# map can then never hold more entries than this, whatever the values.
+PERCENTILE_AGGREGATE_MAX_ROWS = 2_000_000
+
 
 def value_bucket(v: Column) -> Column:
     """A bucket number that never decreases as ``v`` grows: log-scale
@@ -38,13 +42,27 @@ def value_bucket(v: Column) -> Column:
 
 
 def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float], by: Sequence[str] = (),
-                    prefix: str = "q") -> DataFrame:
+                    prefix: str = "q", max_aggregate_rows: int | None = PERCENTILE_AGGREGATE_MAX_ROWS) -> DataFrame:
     """One row per group of ``by`` (one row in all when ``by`` is empty)
     with columns ``{prefix}0``, ``{prefix}1``, ... holding the exact
     interpolated quantiles ``qs`` of ``col``; NULLs are skipped and a group
-    without values is absent."""
+    without values is absent.
+
+    The non-NULL values are counted first: up to ``max_aggregate_rows`` the
+    single ``percentile`` aggregate is used (its buffers are then bounded by
+    that count), beyond it the distributed method.  ``None`` always takes
+    the distributed method."""
     by = list(by)
     qs = [float(q) for q in qs]
+    if max_aggregate_rows is not None:
+        present = df.filter(F.col(col).isNotNull())
+        if present.limit(max_aggregate_rows + 1).count() <= max_aggregate_rows:
+            per = present.groupBy(*by).agg(F.percentile(F.col(col).cast("double"), qs).alias("_p"))
+            return per.select(*by, *[F.col("_p")[i].alias(f"{prefix}{i}") for i in range(len(qs))])
+    return _distributed_quantiles(df, col, qs, by, prefix)
+
+
+def _distributed_quantiles(df: DataFrame, col: str, qs: list[float], by: list[str], prefix: str) -> DataFrame:
     values = (df.select(*by, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
               .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
               .withColumn("_b", value_bucket(F.col("_v"))))
