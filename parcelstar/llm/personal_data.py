@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from parcelstar.llm.spans import digits, match_spans
 
-# Possessive quantifiers and the look-behinds only spare the matcher from
-# trying hopeless starts in long runs; they don't change what matches.
+# Possessive quantifiers and look-behinds only spare the matcher hopeless
+# starts in long runs; they don't change what matches.  The look-behinds stand
+# after a first character, which most places already lack.
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])"
+IP = r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"
+CARD = r"[0-9](?<![0-9]{2})(?<![0-9][\x20-][0-9])(?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IBAN = r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b"
-SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
+IBAN = r"[A-Z](?<!\w[A-Z])[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b"
+SOCIAL = r"[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 MIN_SCORE = 0.5
@@ -58,8 +59,8 @@ def _mod97(value: Column) -> Column:
 
 
 def _findings(text: Column) -> Column:
-    def kind(rank: int, name: str, pattern: str, score: float, keep=None) -> Column:
-        found = match_spans(text, pattern)
+    def kind(rank: int, name: str, pattern: str, score: float, keep=None, where: Column | None = None) -> Column:
+        found = match_spans(text, pattern, where)
         if keep is not None:
             found = F.filter(found, lambda s: keep(s["value"]))
         scored = F.transform(found, lambda s: F.struct(
@@ -71,10 +72,10 @@ def _findings(text: Column) -> Column:
 
     size = lambda v: F.length(digits(v))
     return F.concat(
-        kind(0, "email", EMAIL, 0.7),
+        kind(0, "email", EMAIL, 0.7, where=text.contains("@")),
         kind(1, "ip", IP, 0.5, _small_parts),
         kind(2, "card", CARD, 0.7, lambda v: F.call_function("luhn_check", digits(v))),
-        kind(3, "phone", PHONE, 0.5, lambda v: size(v).between(8, 15)),
+        kind(3, "phone", PHONE, 0.5, lambda v: size(v).between(8, 15), text.contains("+")),
         kind(4, "iban", IBAN, 0.7, _mod97),
         kind(5, "social", SOCIAL, 0.3),
     )
@@ -91,4 +92,5 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Each input row gives one row, repeated ones too; NULL and empty texts
     have no findings.  Other columns are ignored."""
-    return docs.select(F.col(id_col), _findings(F.coalesce(F.col(text_col), F.lit(""))).alias("findings"))
+    texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return texts.select(id_col, _findings(F.col("text")).alias("findings"))

@@ -14,23 +14,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelstar.llm.spans import match_spans
+from parcelstar.llm.spans import contains_any, match_spans
 
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]{16,}"
-HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
+HEX = r"[0-9a-f](?<![0-9a-f]{2})[0-9a-f]{23,}"
 IDENTITY = r"""\b(?i:username|user|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
 ENDPOINT = r"""\b(?:https?|wss?|ftps?|s3|gs|jdbc:[a-z0-9]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?)://[^\s"'<>|]{4,}"""
-OPAQUE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{32,}={0,2}"
+OPAQUE = r"[A-Za-z0-9+/_-](?<![A-Za-z0-9+/_=-]{2})[A-Za-z0-9+/_-]{31,}={0,2}"
+LONG_RUN = r"[A-Za-z0-9+/_-](?<![A-Za-z0-9+/_-]{2})[A-Za-z0-9+/_-]{23}"
 
 BASE_KINDS = ("assign", "access", "hex")
 SCOPE_CHARS = 240
 
 
-def _parts(text: Column) -> Column:
+def _parts(text: Column, lower: Column, long_run: Column) -> Column:
     """Every credential part: kind, its rank among kinds, role and place."""
-    def part(rank: int, kind: str, role: str, pattern: str, keep=None) -> Column:
-        found = match_spans(text, pattern)
+    def part(rank: int, kind: str, role: str, pattern: str, where: Column, keep=None) -> Column:
+        found = match_spans(text, pattern, where)
         if keep is not None:
             found = F.filter(found, lambda s: keep(s["value"]))
         return F.transform(found, lambda s: F.struct(
@@ -39,12 +40,13 @@ def _parts(text: Column) -> Column:
 
     mixed = lambda v: v.rlike("[0-9]") & v.rlike("[a-z]") & v.rlike("[A-Z]")
     return F.concat(
-        part(0, "assign", "secret", ASSIGN, lambda v: F.length(F.regexp_extract(v, ASSIGN, 2)) >= 6),
-        part(1, "access", "identity", ACCESS),
-        part(2, "hex", "secret", HEX),
-        part(3, "identity", "identity", IDENTITY),
-        part(4, "endpoint", "endpoint", ENDPOINT),
-        part(5, "opaque", "secret", OPAQUE, mixed),
+        part(0, "assign", "secret", ASSIGN, contains_any(lower, "password", "passwd", "secret", "token", "api"),
+             lambda v: F.length(F.regexp_extract(v, ASSIGN, 2)) >= 6),
+        part(1, "access", "identity", ACCESS, text.contains("AKIA")),
+        part(2, "hex", "secret", HEX, long_run),
+        part(3, "identity", "identity", IDENTITY, contains_any(lower, "user", "login", "client", "account")),
+        part(4, "endpoint", "endpoint", ENDPOINT, text.contains("://")),
+        part(5, "opaque", "secret", OPAQUE, long_run, mixed),
     )
 
 
@@ -62,10 +64,11 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Every document gives one row; NULL and empty texts have no findings.
     Rows alike in id and text give one row.  Other columns are ignored."""
     key = ["id", "text_hash"]
-    parts = docs.select(
-        F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_hash"),
-        F.explode_outer(_parts(F.coalesce(F.col(text_col), F.lit("")))).alias("part"),
-    ).select(*key, "part.*")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), text.alias("text"),
+                        F.lower(text).alias("lower"), text.rlike(LONG_RUN).alias("long_run"))
+    found = _parts(F.col("text"), F.col("lower"), F.col("long_run"))
+    parts = texts.select(*key, F.explode_outer(found).alias("part")).select(*key, "part.*")
 
     scope = Window.partitionBy(*key).orderBy("start").rangeBetween(-scope_chars, scope_chars)
     near = lambda role: F.coalesce(F.max(F.col("role") == role).over(scope), F.lit(False))

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 48
 
 
-def match_spans(text: Column, pattern: str) -> Column:
+def contains_any(text: Column, *literals: str) -> Column:
+    """Whether one of the literals occurs: far cheaper than an expression,
+    so it spares most texts the expressions that need the literal."""
+    return reduce(or_, (text.contains(x) for x in literals))
+
+
+def match_spans(text: Column, pattern: str, where: Column | None = None) -> Column:
     """All leftmost, non-overlapping matches of ``pattern`` (a Java regular
     expression that never matches an empty string), in order.
 
@@ -16,7 +25,9 @@ def match_spans(text: Column, pattern: str) -> Column:
     points from 0 with an exclusive end, ``before`` is the end of the text
     between the previous match and this one.  Spark returns matches without
     positions, so these are summed from the lengths of the pieces between
-    the matches."""
+    the matches.  Texts for which ``where`` is false have none."""
+    if where is not None:
+        text = F.when(where, text).otherwise("")
     pieces = F.zip_with(
         F.split(text, pattern, -1),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
