@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelstar.llm import personal_data, secret_scan
+from parcelstar.llm import line_dedup, mixing, packing, personal_data, secret_scan, sharding, simhash
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,34 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each document holds personal data."""
     found = personal_data.find_personal_data(_table(spark, source_dir, "documents"))
     return found.select("doc_id", *_digest(found, personal_data.BASE_KINDS))
+
+
+def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shard and slot of each document, eight shards of near equal bytes."""
+    placed = sharding.assign_shards(_table(spark, source_dir, "documents"), shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of weighted sources."""
+    mixed = mixing.mix_sources(_table(spark, source_dir, "documents"))
+    size = mixing.word_count(F.col("document.text"))
+    return mixed.select("document.doc_id", size.alias("size"), "source_size", "target", (size * F.col("copies")).alias("taken"))
+
+
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without lines that others repeat."""
+    kept = line_dedup.dedup_lines(_table(spark, source_dir, "documents"))
+    return kept.select("document.doc_id", "n_lines", "n_dropped", F.sha2("document.text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The SimHash fingerprint of each document and its group of near copies."""
+    found = simhash.near_duplicates(_table(spark, source_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of each tokenized document lies in the training sequences."""
+    return packing.pack_documents(_table(spark, source_dir, "documents"))
