@@ -24,7 +24,7 @@ from parcelstar.llm.staging import staged
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_COMMON_WORDS = 40
-MAX_CHAR_DISTANCE = 0.22
+MAX_CHAR_DISTANCE = 0.19
 MAX_WORD_DISTANCE = 0.85
 
 # Very common words of English, German, French and Spanish.
@@ -97,7 +97,7 @@ def _measures(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> Dat
 
 
 def _shares(counts: Column) -> Column:
-    total = F.aggregate(counts, F.lit(0).cast("long"), lambda a, n: a + n)
+    total = F.aggregate(counts, F.lit(0.0), lambda a, n: a + n)
     return F.transform(counts, lambda n: n / total)
 
 
@@ -108,20 +108,16 @@ def distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.abs(F.aggregate(both, F.lit(0.0), lambda s, x: s + x) / 2))  # rounding can give a tiny negative sum
 
 
-def _reference(shares: str, bins: int) -> Column:
-    """The average share of each bin."""
-    return F.array(*(F.avg(F.get(shares, F.lit(i))) for i in range(bins)))
-
-
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Measures and verdict per row of ``docs``.
 
     Returns ``id_col``, ``text_hash``, ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (under
     ``MIN_WORDS`` words, or over half of them in repeated windows),
-    ``char_distance``, ``word_distance`` and ``kept``.  References are
-    averages over all documents of a language that pass the base rules; NULL
-    is a language of its own.  Word histograms with fewer than
+    ``char_distance``, ``word_distance`` and ``kept``.  References come
+    from all documents of a language that pass the base rules: the median of
+    each character class, so that odd texts don't shift it, and the mean of
+    each word's share.  NULL is a language of its own.  Word histograms with fewer than
     ``MIN_COMMON_WORDS`` words are too short to judge.  NULL and empty texts
     fail; repeated rows are judged alike; other columns are ignored."""
     repeated = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
@@ -131,8 +127,9 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     shares = rows.withColumns({"chars": F.when(F.col("n_words") > 0, _shares(F.col("classes"))),
                                "words": F.when(common >= MIN_COMMON_WORDS, _shares(F.col("common")))})
     references = staged(shares.where("NOT base_failed").groupBy(F.col("language").alias("of")).agg(
-        _reference("chars", len(CLASSES)).alias("usual_chars"),
-        _reference("words", len(COMMON)).alias("usual_words")), "language-references")
+        F.array(*(F.percentile_approx(F.get("chars", F.lit(i)), 0.5, 1000) for i in range(len(CLASSES)))).alias("usual_chars"),
+        F.array(*(F.avg(F.get("words", F.lit(i))) for i in range(len(COMMON)))).alias("usual_words")), "language-references")
+    references = references.withColumn("usual_chars", _shares(F.col("usual_chars")))
     judged = shares.join(references, F.col("language").eqNullSafe(F.col("of")), "left").withColumns({
         "char_distance": distance(F.col("chars"), F.col("usual_chars")),
         "word_distance": distance(F.col("words"), F.col("usual_words"))})

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelstar.llm import line_dedup, mixing, packing, personal_data, secret_scan, sharding, simhash
+from parcelstar.llm import (line_dedup, mixing, packing, personal_data, quality_model, quality_rules, secret_scan,
+                            sharding, simhash, vector_dedup)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -73,3 +74,24 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the training sequences."""
     return packing.pack_documents(_table(spark, source_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many near copies each vector has, and which of a group to keep."""
+    found = vector_dedup.near_duplicate_vectors(_table(spark, source_dir, "embeddings"))
+    return found.select("*", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The learned quality of each document.  A fifth of the ids, by their
+    checksum, never teach the model, so its accuracy can be measured there."""
+    docs, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = quality_model.score_quality(docs, quality_model.fit_quality(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Length, repetition and divergence measures of each document, and
+    whether it stays."""
+    return quality_rules.judge_quality(_table(spark, source_dir, "documents")).drop("text_hash")
