@@ -41,14 +41,16 @@ def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(id_col, fingerprint)`` per row, the fingerprint as a signed long."""
+    """``(id_col, text_hash, fingerprint)`` per row, the fingerprint as a
+    signed long, the hash to tell rows apart that share an id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            prints = np.fromiter((fingerprint(t.as_py(), words) for t in b.column(1)), np.uint64, b.num_rows)
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(prints.view(np.int64))], [id_col, "fingerprint"])
+            prints = np.fromiter((fingerprint(t.as_py(), words) for t in b.column(2)), np.uint64, b.num_rows)
+            yield pa.RecordBatch.from_arrays([*b.columns[:2], pa.array(prints.view(np.int64))],
+                                             [id_col, "text_hash", "fingerprint"])
 
-    texts = docs.select(id_col, F.col(text_col).cast("binary").alias("text"))
-    schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, fingerprint long"
+    texts = docs.select(id_col, F.xxhash64(text_col).alias("text_hash"), F.col(text_col).cast("binary").alias("text"))
+    schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, text_hash long, fingerprint long"
     return texts.mapInArrow(run, schema)
 
 
@@ -124,7 +126,7 @@ def _linked(rows: np.ndarray, ends: np.ndarray, max_bits: int) -> Iterator[pa.Re
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(id_col, fingerprint, component_id)`` per row of ``docs``, where
+    """``(id_col, text_hash, fingerprint, component_id)`` per row of ``docs``, where
     ``component_id`` is the smallest id reachable over links of at most
     ``max_bits`` differing bits.
 
@@ -140,4 +142,4 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return prints.join(members.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        id_col, "fingerprint", "component_id")
+        id_col, "text_hash", "fingerprint", "component_id")
