@@ -5,17 +5,17 @@ below in a fixed order.  Order matters: the imputed carrier feeds the cost
 medians, and the imputed, rounded costs feed the outlier statistics, which
 are computed over every kept record, including those dropped at the end.
 
-Each global statistic is one aggregate job (partial aggregation on the
-executors, a single result row) whose value enters the row-wise expression
-as a literal.  Per-carrier medians form a table with one row per
-carrier, joined back on the carrier id.
+The orders are read once for all statistics: how often each cost occurs
+with each carrier.  Every step that needs a statistic takes it from that
+small table and is then applied to the table as well as to the orders, so
+the next statistic sees what the step did.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar import config
@@ -39,18 +39,13 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str] | str, order_by: str) -> Da
     return picked.select(*keys, *[F.col(f"_first.`{c}`").alias(c) for c in others]).select(*df.columns)
 
 
-def _statistic(one_row: DataFrame, empty_ok: bool = False) -> dict:
-    """Evaluate a global aggregate (one row) now and return its fields as
-    literal Columns.
+Step = Callable[[DataFrame], DataFrame]
+Stage = Callable[[DataFrame, str], DataFrame]
 
-    The statistics of the cleaning chain depend on each other; evaluated
-    lazily, each would carry the plans of all earlier ones and rerun them.
-    Evaluated one by one, each is a single aggregate job (partial
-    aggregation on every task, one tiny result row) over its input."""
-    row = one_row.first()
-    if row is None and empty_ok:
-        return {f.name: F.lit(None).cast(f.dataType) for f in one_row.schema.fields}
-    return {f.name: F.lit(row[f.name]).cast(f.dataType) for f in one_row.schema.fields}
+
+def count_values(df: DataFrame, *cols: str) -> DataFrame:
+    """How often (``n``) each combination of values occurs."""
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
 
 
 def safe_parse_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -60,11 +55,12 @@ def safe_parse_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({c: parse_iso_date(c) for c in present})
 
 
-def impute_mode(df: DataFrame, col: str, fallback: str) -> DataFrame:
+def impute_mode(counts: DataFrame, col: str, fallback: str) -> Step:
     """NULL ``col`` becomes its most frequent value (the smallest on ties),
     or ``fallback`` when every value is NULL."""
-    mode = _statistic(df.agg(F.mode(F.col(col), True).alias("v")))
-    return df.withColumn(col, F.coalesce(F.col(col), mode["v"], F.lit(fallback)))
+    top = (counts.filter(F.col(col).isNotNull()).groupBy(col).agg(F.sum("n").alias("n"))
+           .orderBy(F.desc("n"), col).first())
+    return lambda df: df.withColumn(col, F.coalesce(F.col(col), F.lit(top[col] if top else fallback)))
 
 
 def impute_from_column(df: DataFrame, col: str, source: str) -> DataFrame:
@@ -72,46 +68,48 @@ def impute_from_column(df: DataFrame, col: str, source: str) -> DataFrame:
     return df.withColumn(col, F.coalesce(F.col(col), F.col(source)))
 
 
-def impute_group_median(df: DataFrame, col: str, by: str, final_fill: float = 0.0) -> DataFrame:
-    """NULL ``col`` becomes the median of its ``by`` group; what is still
-    NULL becomes the median of the column so filled, then ``final_fill``.
+def impute_group_median(counts: DataFrame, col: str, by: str, final_fill: float = 0.0,
+                        stage: Stage | None = None) -> Step:
+    """NULL ``col`` becomes the exact median of its ``by`` group; what is
+    still NULL becomes the median of the column so filled, then
+    ``final_fill``.
 
-    Medians are exact (:func:`exact_quantiles`), computed without holding a
-    group's values in one task; the per-group medians form a table with one
-    row per distinct ``by`` value, which adaptive execution broadcasts once
-    its real size is known."""
-    medians = exact_quantiles(df, col, [0.5], by=[by]).select(
+    The medians have a row per distinct ``by`` value.  ``stage`` writes them,
+    so that the planner knows their size and, while it is small, sends them
+    to the rows rather than all rows to few groups."""
+    medians = exact_quantiles(counts, col, [0.5], by=[by], count="n").select(
         F.col(by).alias("_group_key"), F.col("q0").alias("_group_median"))
-    filled = (df.join(medians, F.col(by).eqNullSafe(F.col("_group_key")), "left")
-              .withColumn(col, F.coalesce(F.col(col), F.col("_group_median")))
-              .drop("_group_key", "_group_median"))
-    overall = _statistic(exact_quantiles(filled, col, [0.5]).select(F.col("q0").alias("v")), empty_ok=True)
-    return filled.withColumn(col, F.coalesce(F.col(col), overall["v"], F.lit(float(final_fill))))
+    if stage is not None:
+        medians = stage(medians, f"{by}_medians")
+
+    def by_group(df: DataFrame) -> DataFrame:
+        return (df.join(medians, F.col(by).eqNullSafe(F.col("_group_key")), "left")
+                .withColumn(col, F.coalesce(F.col(col), F.col("_group_median"))).drop("_group_key", "_group_median"))
+
+    overall = exact_quantiles(by_group(counts), col, [0.5], count="n").first()
+    fill = F.lit(float(overall.q0 if overall else final_fill))
+    return lambda df: by_group(df).withColumn(col, F.coalesce(F.col(col), fill))
 
 
-def zscore(col: str, mean, std):
+def zscore(col: str, mean: float, std: float) -> Column:
     """``|x - mean| / std`` (population std); NULL when std is 0."""
-    return safe_ratio(F.abs(F.col(col) - mean), std)
+    return safe_ratio(F.abs(F.col(col) - F.lit(mean)), F.lit(std))
 
 
-def cap_outliers(df: DataFrame, col: str, threshold: float = config.OUTLIER_ZSCORE,
-                 q: float = config.OUTLIER_CAP_QUANTILE) -> DataFrame:
+def cap_outliers(counts: DataFrame, col: str, threshold: float = config.OUTLIER_ZSCORE,
+                 q: float = config.OUTLIER_CAP_QUANTILE) -> Step:
     """Replace values whose population z-score exceeds ``threshold`` (in
     either tail) with the interpolated ``q`` quantile of the column, rounded
     to 4 places.  A constant column flags nothing; unflagged values above the
     quantile stay as they are."""
-    stats = _statistic(df.agg(F.avg(col).alias("mean"), F.stddev_pop(col).alias("std")))
-    cap = _statistic(exact_quantiles(df, col, [q]).select(F.col("q0").alias("cap")), empty_ok=True)
-    stats["cap"] = cap["cap"]
-    flagged = zscore(col, stats["mean"], stats["std"]) > F.lit(threshold)
-    return df.withColumn(col, F.when(flagged, r4(stats["cap"])).otherwise(F.col(col)))
-
-
-def flag_outliers(df: DataFrame, col: str, threshold: float = config.OUTLIER_ZSCORE,
-                  flag: str = "is_outlier") -> DataFrame:
-    """Add a boolean column marking population z-scores above ``threshold``."""
-    stats = _statistic(df.agg(F.avg(col).alias("mean"), F.stddev_pop(col).alias("std")))
-    return df.withColumn(flag, F.coalesce(zscore(col, stats["mean"], stats["std"]) > F.lit(threshold), F.lit(False)))
+    present, x, n = counts.filter(F.col(col).isNotNull()), F.col(col), F.col("n")
+    total, mean, square = present.agg(F.sum(n), F.sum(x * n) / F.sum(n), F.sum(x * x * n) / F.sum(n)).first()
+    if not total:
+        return lambda df: df
+    std = max(0.0, square - mean * mean) ** 0.5
+    cap = exact_quantiles(present, col, [q], count="n").first().q0
+    return lambda df: df.withColumn(
+        col, F.when(zscore(col, mean, std) > F.lit(threshold), r4(F.lit(cap))).otherwise(F.col(col)))
 
 
 def repair_delivery_dates(df: DataFrame, days: int = config.EARLY_DELIVERY_REPAIR_DAYS) -> DataFrame:
@@ -167,7 +165,7 @@ def reprice_lines(df: DataFrame) -> DataFrame:
             .withColumn("line_total", r2(F.col("quantity") * F.col("unit_price") * (F.lit(1.0) - F.col("discount")))))
 
 
-def clean_orders(raw: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def clean_orders(raw: DataFrame, stage: Stage | None = None) -> DataFrame:
     """One typed, repaired row per order from raw order header records.
 
     Steps: normalize names; keep the smallest record_no per order_id; parse
@@ -176,24 +174,29 @@ def clean_orders(raw: DataFrame, stage: Callable[[DataFrame], DataFrame] | None
     cost; cap cost outliers; repair early deliveries and negative amounts;
     normalize status and priority; drop rows without id or order date.
 
-    The four chained statistics (mode, carrier medians, overall median,
-    mean/stddev/P99) each read the deduplicated orders.  ``stage``, when
-    given, materializes them once (for example as a Parquet table in the
-    shared work folder, see :func:`parquet_stage`) so that the
-    deduplication shuffle runs once and each statistic scans only the
-    columns it needs.
+    ``stage(table, name)``, when given, writes the deduplicated orders and
+    the counts of their costs (for example as Parquet in the shared work
+    folder, see :func:`parquet_stage`), so that the deduplication runs once
+    and the statistics never read the orders again.
     """
     df = normalize_columns(raw)
     df = dedupe_by_key(df, "order_id", "record_no")
     df = df.drop("record_no", "extracted_at")
     df = safe_parse_dates(df, ORDER_DATE_COLUMNS)
     if stage is not None:
-        df = stage(df)
-    df = impute_mode(df, "carrier_id", config.FALLBACK_CARRIER)
+        df = stage(df, "orders_first")
+    counts = count_values(df, "carrier_id", "shipping_cost")
+    if stage is not None:
+        counts = stage(counts, "order_costs")
     df = impute_from_column(df, "actual_delivery_date", "expected_delivery_date")
-    df = impute_group_median(df, "shipping_cost", "carrier_id")
-    df = df.withColumn("shipping_cost", r2("shipping_cost"))
-    df = cap_outliers(df, "shipping_cost")
+    for step in (
+        lambda: impute_mode(counts, "carrier_id", config.FALLBACK_CARRIER),
+        lambda: impute_group_median(counts, "shipping_cost", "carrier_id", stage=stage),
+        lambda: lambda t: t.withColumn("shipping_cost", r2("shipping_cost")),
+        lambda: cap_outliers(counts, "shipping_cost"),
+    ):
+        apply = step()
+        df, counts = apply(df), apply(counts)
     df = repair_delivery_dates(df)
     df = repair_negative_amounts(df)
     df = normalize_labels(df)
@@ -201,26 +204,29 @@ def clean_orders(raw: DataFrame, stage: Callable[[DataFrame], DataFrame] | None
     return df.select(*[F.col(f.name).cast(f.dataType) for f in CLEAN_ORDERS.fields])
 
 
-def parquet_stage(path: str) -> Callable[[DataFrame], DataFrame]:
-    """A ``stage`` for :func:`clean_orders` that writes the intermediate
-    table to ``path`` (replacing it) and reads it back."""
-    def stage(df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(path)
-        return df.sparkSession.read.parquet(path)
+def parquet_stage(folder: str) -> Stage:
+    """A ``stage`` for :func:`clean_orders` that writes each intermediate
+    table under ``folder`` (replacing it) and reads it back."""
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
     return stage
 
 
 def clean_order_lines(raw_lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Valid, repriced lines of clean orders.
 
-    Steps: normalize names; one row per order_line_id (rows sharing an id
-    are copies); keep lines of clean orders; keep positive quantity and
-    price; reprice; drop rows without line, order or product id.  Product
-    ids unknown to the catalogue are kept.
+    Steps: normalize names; keep lines of clean orders; one row per
+    order_line_id (rows sharing an id are copies, so they share their order);
+    keep positive quantity and price; reprice; drop rows without line, order
+    or product id.  Product ids unknown to the catalogue are kept.
+
+    The lines are dealt out by order once: the search for their orders, the
+    removal of copies and a later rollup by order all use that layout.
     """
-    df = normalize_columns(raw_lines)
-    df = df.dropDuplicates(["order_line_id"])
+    df = normalize_columns(raw_lines).repartition("order_id")
     df = drop_orphans(df, orders)
+    df = df.dropDuplicates(["order_id", "order_line_id"])
     df = keep_positive(df, ["quantity", "unit_price"])
     df = reprice_lines(df)
     df = drop_missing_keys(df, ["order_line_id", "order_id", "product_id"])

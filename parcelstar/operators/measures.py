@@ -203,7 +203,7 @@ def measure_by(star, measures: Sequence[str], by: Sequence[str] = (), filters: M
         df = df.join(cust, "customer_id", "left")
     if any(a in _PRODUCT_ATTRS for a in by):
         prod = star.dim_product.select(F.col("product_id").alias("main_product_id"), *_PRODUCT_ATTRS)
-        df = df.join(F.broadcast(prod), "main_product_id", "left")
+        df = df.join(prod, "main_product_id", "left")
     dates = [a for a in by if a in _DATE_ATTRS and a not in fact_cols]
     if dates:
         cal = star.dim_date.select(F.col("date_key").alias(DATE_ROLES[date_role]), *dates)

@@ -1,9 +1,8 @@
 """Star-schema modelling: calendar, dimensions, line rollup, fact and the
 wide analytics table, plus the ``Star`` holder that builds them lazily.
 
-The line path stays keyed on ``order_id``: the semi join of lines to clean
-orders, the rollup and the join back to the orders all hash on that key, so
-the lines are shuffled once.  Carrier, warehouse and calendar lookups are
+The line path stays keyed on ``order_id``: cleaning deals the lines out by
+that key once, and the rollup and the join back to the orders use it.  Carrier, warehouse and calendar lookups are
 broadcast: the carrier and warehouse masters are fixed lists of a few dozen
 rows, and the calendar holds one row per day of the order date range.
 """
@@ -25,6 +24,9 @@ from parcelstar.sources.schemas import ANALYTICS, FACT_ORDERS
 from parcelstar.sources.tables import RawTables
 
 
+STAR_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_carrier", "dim_warehouse", "fact_orders", "analytics")
+
+
 def _select_schema(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -190,7 +192,7 @@ class Star:
                     staging_dir: str | None = None) -> "Star":
         """Clean and model the raw tables of ``source_dir``.  With
         ``staging_dir`` (a folder in the shared work area), the deduplicated
-        orders that the cleaning statistics read, and the fact, are written
+        orders and the counts that the cleaning statistics read are written
         there once and read back, which also cuts their lineage."""
         return cls(spark, RawTables(spark, source_dir, fmt), staging_dir)
 
@@ -209,7 +211,7 @@ class Star:
 
     @property
     def clean_orders(self) -> DataFrame:
-        stage = parquet_stage(f"{self.staging_dir}/orders_first") if self.staging_dir else None
+        stage = parquet_stage(self.staging_dir) if self.staging_dir else None
         return self._get("clean_orders", lambda: clean_orders(self.raw.order_headers, stage))
 
     @property
@@ -238,35 +240,30 @@ class Star:
 
     @property
     def fact(self) -> DataFrame:
-        def build():
-            fact = build_fact_orders(self.clean_orders, self.clean_order_lines)
-            if self.staging_dir:
-                # Written once, the fact serves every scan of a report (its
-                # subqueries, the analytics table's percentile) without
-                # recomputing the line rollup and its join.
-                fact = parquet_stage(f"{self.staging_dir}/fact_orders")(fact)
-            return fact
-        return self._get("fact_orders", build)
+        """The fact, computed where it is used: a report that needs no line
+        column never reads the lines."""
+        return self._get("fact_orders", lambda: build_fact_orders(self.clean_orders, self.clean_order_lines))
+
+    def store_fact(self) -> "Star":
+        """Write the fact to the staging folder, for reports that scan it
+        several times; without such a folder it stays lazy."""
+        if self.staging_dir and self.raw is not None:
+            self._tables["fact_orders"] = parquet_stage(self.staging_dir)(self.fact, "fact_orders")
+        return self
 
     @property
     def analytics(self) -> DataFrame:
         return self._get("analytics", lambda: build_analytics_dataset(
             self.fact, self.dim_carrier, self.dim_warehouse, self.dim_product))
 
-    def available(self) -> dict[str, DataFrame]:
-        """The modelled tables this star holds or can build, by name."""
-        out = {}
-        for name, df in self._tables.items():
-            if name not in ("clean_orders", "clean_order_lines"):
-                out[name] = df
-        if self.raw is not None:
-            out.update(self.tables())
-        return out
-
-    def tables(self) -> dict[str, DataFrame]:
-        """The seven modelled tables by name."""
+    def table(self, name: str) -> DataFrame:
+        """One modelled table by name; only what it needs is built."""
         return {
-            "dim_date": self.dim_date, "dim_customer": self.dim_customer, "dim_product": self.dim_product,
-            "dim_carrier": self.dim_carrier, "dim_warehouse": self.dim_warehouse,
-            "fact_orders": self.fact, "analytics": self.analytics,
-        }
+            "dim_date": Star.dim_date, "dim_customer": Star.dim_customer, "dim_product": Star.dim_product,
+            "dim_carrier": Star.dim_carrier, "dim_warehouse": Star.dim_warehouse,
+            "fact_orders": Star.fact, "analytics": Star.analytics,
+        }[name].fget(self)
+
+    def available(self) -> list[str]:
+        """Names of the modelled tables this star holds or can build."""
+        return [name for name in STAR_TABLES if name in self._tables or self.raw is not None]

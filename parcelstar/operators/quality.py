@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelstar import config
@@ -158,10 +158,15 @@ PRIMARY_KEYS = {
     "dim_carrier": "carrier_id", "dim_warehouse": "warehouse_id", "fact_orders": "order_id",
 }
 NOT_NULL = {
-    "dim_date": ("date",), "dim_customer": (), "dim_product": (), "dim_carrier": (), "dim_warehouse": (),
-    "fact_orders": ("customer_id", "carrier_id", "warehouse_id", "order_date_key", "order_date",
-                    "order_status", "priority_level", "order_value", "shipping_cost", "delay_days", "is_late",
-                    "lead_time_days"),
+    "dim_date": ("date", "year", "quarter", "month", "month_name", "month_abbr", "week", "day_of_month",
+                 "day_of_week", "day_name", "is_weekend", "year_month", "year_quarter"),
+    "dim_customer": ("customer_segment", "industry", "country", "region"),
+    "dim_product": ("product_name", "category", "subcategory"),
+    "dim_carrier": ("carrier_name", "carrier_type", "service_level"),
+    "dim_warehouse": ("warehouse_name", "city", "region", "country"),
+    "fact_orders": ("customer_id", "carrier_id", "warehouse_id", "order_date_key", "order_date", "order_year",
+                    "order_month", "order_quarter", "order_year_month", "region", "country", "order_status",
+                    "priority_level", "order_value", "shipping_cost", "delay_days", "is_late", "lead_time_days"),
 }
 # Foreign keys of the fact: column -> (dimension, key).
 FOREIGN_KEYS = {
@@ -211,7 +216,7 @@ def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     flagged = fact
     for col, (dim, key) in FOREIGN_KEYS.items():
         keys = tables[dim].select(F.col(key).alias(col)).distinct().withColumn(f"__has_{col}", F.lit(True))
-        keys = keys if dim == "dim_customer" else F.broadcast(keys)
+        keys = keys if dim in ("dim_customer", "dim_product") else F.broadcast(keys)
         flagged = flagged.join(keys, col, "left")
     checks = {f"foreign_key:{c}->{d}.{k}": F.col(c).isNotNull() & F.col(f"__has_{c}").isNull()
               for c, (d, k) in FOREIGN_KEYS.items()}
@@ -253,21 +258,22 @@ def inject_defects(df: DataFrame, key: str, null_cols: Sequence[str] = (), outli
                    null_rate: float = 0.03, outlier_rate: float = 0.001, duplicate_rate: float = 0.005,
                    outlier_range: tuple[float, float] = (8000.0, 15000.0), seed: int = 42) -> DataFrame:
     """Dirty a table to exercise the cleaning steps: NULLs in chosen
-    columns, outliers in one column and whole duplicate rows.
-
-    Each choice is a deterministic hash of the row key and the seed, so the
-    same input always gets the same defects, whatever its partitioning."""
-    def u(tag: str):
+    columns, outliers in one column (also where it became NULL) and repeated
+    records.
+
+    Each choice is a hash of the record's key and the seed, so rows that
+    share a key stay whole copies and the same input gets the same defects,
+    whatever its order or partitioning.  A chosen record is repeated once,
+    however many copies it has."""
+    def u(tag: str) -> Column:
         h = F.xxhash64(F.col(key).cast("string"), F.lit(f"{seed}:{tag}"))
-        return (F.pmod(h, F.lit(1_000_000)) / F.lit(1_000_000.0))
+        return F.pmod(h, F.lit(1 << 40)) / F.lit(float(1 << 40))
 
-    out = df
-    for c in null_cols:
-        out = out.withColumn(c, F.when(u("null:" + c) < null_rate, F.lit(None).cast(df.schema[c].dataType))
-                             .otherwise(F.col(c)))
+    changed = {c: F.when(u("null:" + c) >= null_rate, F.col(c)) for c in null_cols}
     if outlier_col is not None:
-        lo, hi = outlier_range
-        out = out.withColumn(outlier_col, F.when(u("outlier") < outlier_rate,
-                                                 F.round(F.lit(lo) + u("outlier-value") * F.lit(hi - lo), 2))
-                             .otherwise(F.col(outlier_col)))
-    return out.unionByName(out.filter(u("duplicate") < duplicate_rate))
+        low, high = outlier_range
+        value = F.round(F.lit(low) + u("outlier-value") * F.lit(high - low), 2)
+        changed[outlier_col] = F.when(u("outlier") < outlier_rate, value).otherwise(
+            changed.get(outlier_col, F.col(outlier_col)))
+    dirty = df.withColumns(changed) if changed else df
+    return dirty.unionByName(dirty.filter(u("duplicate") < duplicate_rate).dropDuplicates([key]))

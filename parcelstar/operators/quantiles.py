@@ -8,11 +8,10 @@ distinct cent values, and every task ships its own copy.
 ``exact_quantiles`` reaches the same answer in three distributed steps:
 
 1. count each distinct value per group (a ``groupBy`` with map-side combine);
-2. put values into monotone log-scale buckets (16 per doubling) and count
-   per bucket, which leaves at most a few thousand rows per group, whose
-   prefix sums locate the bucket holding each wanted rank;
-3. order only the values of those few buckets (a window partitioned by
-   group and bucket) to find the values at the wanted ranks.
+2. put values into monotone log-scale buckets (16 per doubling) and order
+   them within each bucket (a window partitioned by group and bucket);
+3. add up the buckets, at most a few thousand rows per group, whose prefix
+   sums turn a value's place in its bucket into its place in the group.
 
 The quantile q of n values lies at position ``p = q * (n - 1)`` of the
 sorted values; with ``lo = floor(p)`` and ``hi = ceil(p)`` it is
@@ -29,10 +28,6 @@ from pyspark.sql import functions as F
 
 BUCKETS_PER_DOUBLING = 16
 
-# Up to this many input rows, Spark's ``percentile`` is used: its value->count
-# map can then never hold more entries than this, whatever the values.
-PERCENTILE_AGGREGATE_MAX_ROWS = 2_000_000
-
 
 def value_bucket(v: Column) -> Column:
     """A bucket number that never decreases as ``v`` grows: log-scale
@@ -42,71 +37,39 @@ def value_bucket(v: Column) -> Column:
 
 
 def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float], by: Sequence[str] = (),
-                    prefix: str = "q", max_aggregate_rows: int | None = PERCENTILE_AGGREGATE_MAX_ROWS) -> DataFrame:
+                    count: str | None = None) -> DataFrame:
     """One row per group of ``by`` (one row in all when ``by`` is empty)
-    with columns ``{prefix}0``, ``{prefix}1``, ... holding the exact
-    interpolated quantiles ``qs`` of ``col``; NULLs are skipped and a group
-    without values is absent.
-
-    The non-NULL values are counted first: up to ``max_aggregate_rows`` the
-    single ``percentile`` aggregate is used (its buffers are then bounded by
-    that count), beyond it the distributed method.  ``None`` always takes
-    the distributed method."""
+    with columns ``q0``, ``q1``, ... holding the exact interpolated quantiles
+    ``qs`` of ``col``; NULLs are skipped and a group without values is absent.
+    ``count`` names a column that tells how often a row's value occurs."""
     by = list(by)
     qs = [float(q) for q in qs]
-    if max_aggregate_rows is not None:
-        present = df.filter(F.col(col).isNotNull())
-        if present.limit(max_aggregate_rows + 1).count() <= max_aggregate_rows:
-            per = present.groupBy(*by).agg(F.percentile(F.col(col).cast("double"), qs).alias("_p"))
-            return per.select(*by, *[F.col("_p")[i].alias(f"{prefix}{i}") for i in range(len(qs))])
-    return _distributed_quantiles(df, col, qs, by, prefix)
-
-
-def _distributed_quantiles(df: DataFrame, col: str, qs: list[float], by: list[str], prefix: str) -> DataFrame:
-    values = (df.select(*by, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-              .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    times = F.col(count) if count else F.lit(1)
+    values = (df.select(*by, F.col(col).cast("double").alias("_v"), times.alias("_n")).filter(F.col("_v").isNotNull())
+              .groupBy(*by, "_v").agg(F.sum("_n").alias("_c"))
               .withColumn("_b", value_bucket(F.col("_v"))))
-    buckets = values.groupBy(*by, "_b").agg(F.sum("_c").alias("_bc"))
-    in_group = Window.partitionBy(*by)
-    buckets = buckets.withColumns({
-        "_before": F.coalesce(F.sum("_bc").over(in_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0).cast("long")),
-        "_n": F.sum("_bc").over(in_group),
-    })
-    # The ranks each quantile needs: floor and ceil of its position.
-    wanted = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_qi"), F.lit(side).alias("_side"),
-                 (F.floor if side == 0 else F.ceil)(F.lit(q) * (F.col("_n") - 1)).cast("long").alias("_r"),
-                 (F.lit(q) * (F.col("_n") - 1)).alias("_pos"))
-        for i, q in enumerate(qs) for side in (0, 1)]))
-    targets = (buckets.select(*by, "_b", "_before", "_bc", "_n", wanted.alias("_t"))
-               .select(*by, "_b", "_before", "_bc", "_n", "_t.*")
-               .filter((F.col("_r") >= F.col("_before")) & (F.col("_r") < F.col("_before") + F.col("_bc"))))
-    keys = [*by, "_b"]
-    # Null-safe equality keeps a NULL group key matched to itself.  The
-    # targets are a few rows per group, so both joins below broadcast them.
-    hit = values.alias("h").join(F.broadcast(targets.select(*keys).alias("t")),
-                                 [F.col(f"t.{k}").eqNullSafe(F.col(f"h.{k}")) for k in keys], "left_semi")
-    in_bucket = Window.partitionBy(*keys).orderBy("_v")
-    hit = hit.withColumn("_upto", F.sum("_c").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"h.{k}")) for k in keys]
-    found = (hit.alias("h").join(F.broadcast(targets.alias("t")), cond)
-             .filter((F.col("t._r") - F.col("t._before") < F.col("h._upto"))
-                     & (F.col("t._r") - F.col("t._before") >= F.col("h._upto") - F.col("h._c")))
-             .select(*[F.col(f"h.{k}").alias(k) for k in by], "t._qi", "t._side", "t._pos", "t._r", "h._v"))
-
-    def pick(i: int, side: int, c: str):
-        return F.max(F.when((F.col("_qi") == i) & (F.col("_side") == side), F.col(c)))
-
-    aggs = []
-    for i in range(len(qs)):
-        aggs += [pick(i, 0, "_pos").alias(f"_pos{i}"), pick(i, 0, "_r").alias(f"_lo_r{i}"),
-                 pick(i, 1, "_r").alias(f"_hi_r{i}"), pick(i, 0, "_v").alias(f"_lo{i}"), pick(i, 1, "_v").alias(f"_hi{i}")]
-    per_group = found.groupBy(*by).agg(*aggs)
-
-    def interpolate(i: int) -> Column:
-        pos, lo_r, hi_r = F.col(f"_pos{i}"), F.col(f"_lo_r{i}"), F.col(f"_hi_r{i}")
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        return F.when((hi_r == lo_r) | (hi == lo), lo).otherwise((hi_r - pos) * lo + (pos - lo_r) * hi)
-
-    return per_group.select(*by, *[interpolate(i).alias(f"{prefix}{i}") for i in range(len(qs))])
+    in_bucket = Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    values = values.withColumn("_upto", F.sum("_c").over(in_bucket))
+    whole = Window.partitionBy(*by)
+    buckets = (values.groupBy(*by, "_b").agg(F.sum("_c").alias("_bc")).withColumns({
+        "_before": F.sum("_bc").over(whole.orderBy("_b")) - F.col("_bc"), "_n": F.sum("_bc").over(whole)}))
+    same = [F.col(f"b.{k}").eqNullSafe(F.col(f"v.{k}")) for k in (*by, "_b")]  # NULL is a group like any other
+    ranked = values.alias("v").join(buckets.alias("b"), same).select(
+        *[F.col(f"v.{k}").alias(k) for k in by], "_v", "_n", (F.col("_before") + F.col("_upto")).alias("_end"),
+        (F.col("_before") + F.col("_upto") - F.col("_c")).alias("_start"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_start") <= rank) & (rank < F.col("_end")), F.col("_v")))
+
+    found = []
+    for i, q in enumerate(qs):
+        position = F.lit(q) * (F.col("_n") - 1)
+        found += [at(F.floor(position)).alias(f"_low{i}"), at(F.ceil(position)).alias(f"_high{i}")]
+    groups = ranked.groupBy(*by).agg(F.max("_n").alias("_n"), *found)
+
+    def interpolated(i: int, q: float) -> Column:
+        position, low, high = F.lit(q) * (F.col("_n") - 1), F.col(f"_low{i}"), F.col(f"_high{i}")
+        return F.when(low == high, low).otherwise(
+            (F.ceil(position) - position) * low + (position - F.floor(position)) * high)
+
+    return groups.filter(F.col("_n").isNotNull()).select(*by, *[interpolated(i, q).alias(f"q{i}") for i, q in enumerate(qs)])

@@ -2,8 +2,10 @@
 
 ``source_dir`` holds the six raw tables (``order_headers``, ``order_lines``,
 ``customers``, ``products``, ``carriers``, ``warehouses``) as Parquet.  Each
-function cleans and models them lazily (see :class:`parcelstar.operators.model.Star`)
-and returns the report as a DataFrame; nothing is collected.  Functions
+function cleans and models them (see :class:`parcelstar.operators.model.Star`)
+and returns the report as a DataFrame.  Cleaning needs statistics over all
+orders, so it writes the deduplicated orders and runs a few small jobs when
+the report is requested; the rest runs when its rows are read.  Functions
 that stand for a job (cleaning, modelling, publishing, export, streaming)
 write their outputs under a fresh folder of the shared checkpoint root and
 return what they wrote, read back.
@@ -93,7 +95,7 @@ def build_fact_orders(spark, source_dir):
 
 
 def build_analytics_dataset(spark, source_dir):
-    return _written(spark, "analytics", _star(spark, source_dir).analytics)
+    return _written(spark, "analytics", _star(spark, source_dir).store_fact().analytics)
 
 
 def build_star_schema(spark, source_dir):
@@ -106,7 +108,7 @@ def build_star_schema(spark, source_dir):
 
 def load_star(spark, source_dir):
     """Publish the star schema and register it and the views by name."""
-    return jobs.publish_star(_star(spark, source_dir), new_run_dir(spark, "published"))
+    return jobs.publish_star(_star(spark, source_dir).store_fact(), new_run_dir(spark, "published"))
 
 
 def export_kpis(spark, source_dir):
@@ -351,7 +353,7 @@ def revenue_formatted(spark, source_dir):
 
 def executive_summary(spark, source_dir):
     s = _star(spark, source_dir)
-    return reports.executive_summary(s.analytics, s.dim_carrier)
+    return reports.executive_summary(s.fact, s.dim_carrier)
 
 
 def value_counts(spark, source_dir):
@@ -359,7 +361,7 @@ def value_counts(spark, source_dir):
 
 
 def monthly_late_trend(spark, source_dir):
-    return reports.monthly_late_trend(_star(spark, source_dir).analytics)
+    return reports.monthly_late_trend(_star(spark, source_dir).fact)
 
 
 def carrier_quadrants(spark, source_dir):
@@ -486,11 +488,11 @@ def duplicate_summary(spark, source_dir):
 
 
 def profile_columns(spark, source_dir):
-    return Q.profile_columns(_star(spark, source_dir).analytics)
+    return Q.profile_columns(_star(spark, source_dir).store_fact().analytics)
 
 
 def describe_numeric(spark, source_dir):
-    return Q.describe_numeric(_star(spark, source_dir).fact)
+    return Q.describe_numeric(_star(spark, source_dir).store_fact().fact)
 
 
 def check_contract(spark, source_dir):
@@ -500,7 +502,8 @@ def check_contract(spark, source_dir):
 
 
 def check_constraints(spark, source_dir):
-    return Q.check_constraints(_star(spark, source_dir).tables())
+    star = _star(spark, source_dir).store_fact()
+    return Q.check_constraints({name: star.table(name) for name in Q.PRIMARY_KEYS})
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (

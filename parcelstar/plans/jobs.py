@@ -5,11 +5,12 @@ folder and returns a small DataFrame of row counts computed by reading the
 written datasets back, so the counts describe what is actually on disk.
 
 Outputs are replaced whole (``mode('overwrite')``).  The modelling job
-writes a complete new version of its seven tables before it moves the
-``_current`` pointer, so a failed run leaves the previous set readable.
-The whole run records a marker per finished stage; run again with the same
-destination after a stop, it skips finished stages and overwrites the
-partial output of the interrupted one, so every dataset ends up the same.
+and publishing jobs write a complete new version of their tables and then
+mark it complete, so a failed run leaves the previous set readable.
+The whole run records a marker per finished stage, which names the source
+files it read; run again with the same destination after a stop, it skips
+stages finished for the same files and overwrites the partial output of the
+interrupted one, so every dataset ends up the same.
 """
 
 from __future__ import annotations
@@ -23,18 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from parcelstar.operators.cleaning import clean_order_lines, clean_orders, parquet_stage
-from parcelstar.operators.model import Star, build_analytics_dataset
+from parcelstar.operators.model import STAR_TABLES, Star, build_analytics_dataset
 from parcelstar.operators.quality import quality_report
 from parcelstar.plans.kpis import KPI_TABLES, kpi_tables, top_worst_carriers
 from parcelstar.plans.views import register_views
-from parcelstar.session import checkpoint_root
 from parcelstar.sources.schemas import CLEAN_ORDER_LINES, CLEAN_ORDERS, FACT_ORDERS
 from parcelstar.sources.tables import RawTables, read_parquet, write_csv
 
 log = logging.getLogger(__name__)
 
-STAR_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_carrier", "dim_warehouse", "fact_orders", "analytics")
-PUBLISHED_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_carrier", "dim_warehouse", "fact_orders")
+PUBLISHED_TABLES = STAR_TABLES[:-1]
 
 
 def _path(root: str, *parts: str) -> str:
@@ -78,7 +77,7 @@ def write_clean_orders(raw: RawTables, dest: str) -> DataFrame:
     (computed against the written table); return the written orders."""
     spark = raw.spark
     orders_path = _path(dest, "clean_orders")
-    write_parquet(clean_orders(raw.order_headers, parquet_stage(_path(dest, "_staging", "orders_first"))), orders_path)
+    write_parquet(clean_orders(raw.order_headers, parquet_stage(_path(dest, "_staging"))), orders_path)
     orders = read_parquet(spark, orders_path, CLEAN_ORDERS)
     write_parquet(quality_report(raw.order_headers, orders, "orders"), _path(dest, "orders_quality_report"))
     return orders
@@ -113,28 +112,39 @@ def read_clean(spark: SparkSession, clean_dir: str, raw: RawTables | None = None
 # Modelling
 # --------------------------------------------------------------------------
 
+def _new_version() -> str:
+    """A name no earlier version has, later than all of them."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _complete(spark: SparkSession, dest: str, version: str) -> None:
+    """Mark a version as whole.  The mark is never changed, so until it is
+    there readers use the version before."""
+    spark.createDataFrame([(version,)], "value string").coalesce(1).write.text(_path(dest, "versions", version, "_complete"))
+
+
 def current_star_dir(spark: SparkSession, dest: str) -> str:
-    """Folder of the latest complete version written by :func:`build_star_schema`."""
-    version = spark.read.text(_path(dest, "_current")).first()[0]
-    return _path(dest, "versions", version)
+    """Folder of the latest complete version under ``dest``."""
+    marks = spark.read.text(_path(dest, "versions", "*", "_complete"))
+    return _path(dest, "versions", marks.agg(F.max("value")).first()[0])
 
 
 def build_star_schema(star: Star, dest: str) -> DataFrame:
     """Write the calendar, four dimensions, the fact and the analytics
-    table as a new version, then point ``_current`` at it.
+    table as a new version, then mark it complete.
 
     The fact is written first and the analytics table is built from the
     written fact, so the line rollup and its join run once."""
     spark = star.spark
-    version = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    version = _new_version()
     root = _path(dest, "versions", version)
     paths = {t: _path(root, t) for t in STAR_TABLES}
     for t in ("dim_customer", "dim_product", "dim_carrier", "dim_warehouse", "dim_date", "fact_orders"):
-        write_parquet(star.tables()[t], paths[t])
+        write_parquet(star.table(t), paths[t])
     written = Star.from_tables(spark, **{t: spark.read.parquet(paths[t]) for t in STAR_TABLES[:-1]})
     write_parquet(build_analytics_dataset(written.fact, written.dim_carrier, written.dim_warehouse,
                                           written.dim_product), paths["analytics"])
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(_path(dest, "_current"))
+    _complete(spark, dest, version)
     return row_counts(spark, paths)
 
 
@@ -159,21 +169,24 @@ def read_star(spark: SparkSession, star_dir: str) -> Star:
 # --------------------------------------------------------------------------
 
 def publish_star(star: Star, dest: str, register: bool = True) -> DataFrame:
-    """Replace the five dimensions, then the fact, laid out by order month
+    """Publish a new version of the five dimensions and the fact, laid out by order month
     (one folder per ``order_year_month``, rows sorted by order id within a
     file) so that date slicers prune files.  The fact is range-partitioned on
     (month, order id), so a busy month is spread over several tasks and each
     task writes files for only a few months.  Then register the published
     tables and the eight views by name and report the row counts read back."""
     spark = star.spark
-    paths = {t: _path(dest, t) for t in PUBLISHED_TABLES}
+    version = _new_version()
+    root = _path(dest, "versions", version)
+    paths = {t: _path(root, t) for t in PUBLISHED_TABLES}
     for t in PUBLISHED_TABLES[:-1]:
-        write_parquet(star.tables()[t], paths[t])
+        write_parquet(star.table(t), paths[t])
     fact = (star.fact.repartitionByRange("order_year_month", "order_id")
             .sortWithinPartitions("order_year_month", "order_id"))
     write_parquet(fact, paths["fact_orders"], partition_by="order_year_month")
+    _complete(spark, dest, version)
     if register:
-        published = read_star(spark, dest)
+        published = read_star(spark, root)
         register_views(spark, published)
     return row_counts(spark, paths)
 
@@ -184,11 +197,10 @@ def publish_star(star: Star, dest: str, register: bool = True) -> DataFrame:
 
 def export_kpis(star: Star, dest: str) -> DataFrame:
     """Write the seven KPI tables as CSV datasets with a header, each from
-    one materialized fact (a reliable checkpoint under the shared
-    checkpoint folder), and log the best and worst carriers."""
+    one written fact, of which each reads its own columns, and log the best
+    and worst carriers."""
     spark = star.spark
-    checkpoint_root(spark)
-    fact = star.fact.checkpoint(eager=True)
+    fact = star.store_fact().fact
     materialized = Star.from_tables(
         spark, fact_orders=fact, dim_carrier=star.dim_carrier, dim_warehouse=star.dim_warehouse,
         analytics=build_analytics_dataset(fact, star.dim_carrier, star.dim_warehouse, star.dim_product))
@@ -208,18 +220,28 @@ def export_kpis(star: Star, dest: str) -> DataFrame:
 # The whole run
 # --------------------------------------------------------------------------
 
+def _source_mark(spark: SparkSession, source_dir: str) -> str:
+    """A name that changes when a source file is added, removed or replaced."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_dir)
+             .select(F.xxhash64("path", "modificationTime", "length").alias("h")))
+    return str(files.agg(F.coalesce(F.sum(F.col("h").cast("decimal(20,0)")), F.lit(0))).first()[0]).replace("-", "n")
+
+
 def run_order_analytics(spark: SparkSession, source_dir: str, dest: str, fmt: str = "parquet") -> DataFrame:
     """Clean, report quality, model, publish and export, restartable.
 
-    Each stage writes under ``dest`` and then a ``_done/<stage>`` marker.
-    A rerun with the same ``dest`` skips the stages with a marker and
-    overwrites whatever an interrupted stage left behind."""
+    Each stage writes under ``dest`` and then a ``_done/<source>/<stage>``
+    marker, where ``<source>`` stands for the names, sizes and times of the
+    source files.  A rerun with the same ``dest`` skips the stages with a
+    marker for the present files and overwrites whatever an interrupted
+    stage left behind."""
+    source = _source_mark(spark, source_dir)
     raw = RawTables(spark, source_dir, fmt)
     clean_dir, star_dir = _path(dest, "clean"), _path(dest, "star")
     pub_dir, kpi_dir = _path(dest, "published"), _path(dest, "kpis")
 
     def stage(name: str, work) -> None:
-        marker = _path(dest, "_done", name)
+        marker = _path(dest, "_done", source, name)
         if _exists(spark, marker):
             return
         work()

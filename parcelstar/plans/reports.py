@@ -34,11 +34,11 @@ def _whole(w=None):
 # Executive page
 # --------------------------------------------------------------------------
 
-def executive_summary(analytics: DataFrame, dim_carrier: DataFrame) -> DataFrame:
+def executive_summary(fact: DataFrame, dim_carrier: DataFrame) -> DataFrame:
     """One row of headline figures: volumes, money, rates, the best and
     worst carrier by rounded late rate, the mean carrier rate, the region
     with the highest rounded late rate and the revenue of late orders."""
-    head = analytics.agg(
+    head = fact.agg(
         A.orders().alias("total_orders"),
         A.money_total("order_value").alias("total_revenue"),
         A.money_total("shipping_cost").alias("total_shipping_cost"),
@@ -50,14 +50,14 @@ def executive_summary(analytics: DataFrame, dim_carrier: DataFrame) -> DataFrame
         (F.lit(100.0) * A.money_avg("shipping_cost_ratio")).alias("shipping_ratio_pct"),
         F.coalesce(A.money_total_when_late("order_value"), F.lit(0.0)).alias("revenue_at_risk"),
     ).withColumn("revenue_at_risk_pct", pct("revenue_at_risk", "total_revenue"))
-    carriers = (_known(analytics, dim_carrier, "carrier_id").groupBy("carrier_id", "carrier_name")
-                .agg(r2(A.late_rate()).alias("rate")))
+    carriers = (_known(fact, dim_carrier, "carrier_id").groupBy("carrier_id").agg(r2(A.late_rate()).alias("rate"))
+                .join(F.broadcast(dim_carrier.select("carrier_id", "carrier_name")), "carrier_id"))
     best_worst = carriers.agg(F.struct(
         F.min_by("carrier_name", F.struct("rate", "carrier_id")).alias("best_carrier"),
         F.max_by("carrier_name", F.struct("rate", "carrier_id")).alias("worst_carrier"),
         F.avg("rate").alias("mean_carrier_late_rate_pct"),
     )).scalar()
-    regions = analytics.groupBy("region").agg(r2(A.late_rate()).alias("rate"))
+    regions = fact.groupBy("region").agg(r2(A.late_rate()).alias("rate"))
     worst_region = _worst_region(regions)
     return head.select(
         "total_orders", "total_revenue", "total_shipping_cost", "avg_order_value", "avg_lead_time",
@@ -96,10 +96,10 @@ def value_counts(fact: DataFrame, attributes: Sequence[str] = ("order_status", "
             .orderBy("attribute", F.col("order_count").desc(), "value"))
 
 
-def monthly_late_trend(analytics: DataFrame, window: int = 3) -> DataFrame:
+def monthly_late_trend(fact: DataFrame, window: int = 3) -> DataFrame:
     """Monthly orders, late orders, revenue, lead time and the raw late
     rate, its mean over up to ``window`` observed months and over all."""
-    per = analytics.groupBy("order_year_month").agg(
+    per = fact.groupBy("order_year_month").agg(
         A.orders().alias("total_orders"), A.late().alias("late_orders"),
         A.money_total("order_value").alias("total_revenue"), A.mean("lead_time_days").alias("avg_lead_time"))
     per = per.withColumn("late_rate_pct", pct("late_orders", "total_orders"))
@@ -143,15 +143,16 @@ def delay_histogram(fact: DataFrame, bins: int = 30) -> DataFrame:
     lo_hi = lo_hi.select(F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
                          F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"))
     # One scalar subquery holds both values; Spark runs it once and reuses it.
-    b = lo_hi.select(F.struct("lo", ((F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("w"))).scalar()
-    lo, width = b["lo"], b["w"]
-    idx = F.least(F.floor((F.col("d") - lo) / width).cast("int") + 1, F.lit(bins))
+    ends = lo_hi.select(F.struct("lo", "hi")).scalar()
+    lo, span = ends["lo"], ends["hi"] - ends["lo"]
+    # Multiplied before divided: a rounded bin width would misplace values on an edge.
+    idx = F.least(F.floor((F.col("d") - lo) * bins / span).cast("int") + 1, F.lit(bins))
     counts = late.groupBy(idx.alias("bin")).agg(A.orders().alias("order_count"))
     spine = (fact.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
              .filter(lo.isNotNull()))
     return (spine.join(counts, "bin", "left")
-            .select("bin", (lo + (F.col("bin") - 1) * width).alias("bin_start"),
-                    (lo + F.col("bin") * width).alias("bin_end"),
+            .select("bin", (lo + (F.col("bin") - 1) * span / bins).alias("bin_start"),
+                    (lo + F.col("bin") * span / bins).alias("bin_end"),
                     F.coalesce("order_count", F.lit(0).cast("long")).alias("order_count"))
             .orderBy("bin"))
 

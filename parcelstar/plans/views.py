@@ -181,7 +181,7 @@ def v_order_detail(fact: DataFrame, dim_carrier: DataFrame, dim_warehouse: DataF
     df = (fact.join(F.broadcast(dim_carrier), "carrier_id", "left")
           .join(F.broadcast(wh), "warehouse_id", "left")
           .join(cust, "customer_id", "left")
-          .join(F.broadcast(prod), "main_product_id", "left")
+          .join(prod, "main_product_id", "left")
           .join(F.broadcast(exp), "expected_date_key", "left")
           .join(F.broadcast(act), "actual_date_key", "left"))
     df = df.withColumns({
@@ -221,7 +221,8 @@ def register_views(spark: SparkSession, star, prefix: str = "") -> list[str]:
     so ``spark.sql('SELECT * FROM v_kpi_by_carrier')`` works.  Returns the
     registered names."""
     names = []
-    for name, df in {**star.available(), **views(star)}.items():
+    tables = {name: star.table(name) for name in star.available()}
+    for name, df in {**tables, **views(star)}.items():
         df.createOrReplaceTempView(prefix + name)
         names.append(prefix + name)
     return names

@@ -1,8 +1,8 @@
 """Readers for the raw inputs: Parquet (the default) and header CSV files.
 
 A source folder holds one dataset per table, named ``<table>.parquet``
-(a file or a folder of part files).  Every table is read with an explicit
-schema; nothing is inferred.
+(a file or a folder of part files).  Every table is cast to an explicit
+schema after its column names are normalized.
 """
 
 from __future__ import annotations
@@ -52,9 +52,18 @@ def conform(df: DataFrame, schema: StructType, safe: bool = False) -> DataFrame:
     return df.select(*cols)
 
 
+def require_columns(df: DataFrame, schema: StructType, path: str) -> DataFrame:
+    """``df``, or an error that names the schema's columns it lacks."""
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"{path}: missing columns {missing}")
+    return df
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet dataset with an explicit schema, names normalized."""
-    return conform(normalize_columns(spark.read.schema(schema).parquet(path)), schema)
+    """Read a Parquet dataset, normalize its names and cast its columns to
+    the schema; a missing column fails."""
+    return conform(require_columns(normalize_columns(spark.read.parquet(path)), schema, path), schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -62,10 +71,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     normalized, the usual missing-value tokens as NULL, then cast to the
     schema; values that do not parse become NULL.  A missing file fails."""
     raw = spark.read.option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(path)
-    raw = normalize_columns(raw)
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise ValueError(f"{path}: missing columns {missing}")
+    raw = require_columns(normalize_columns(raw), schema, path)
     tokens = list(CSV_NA_TOKENS)
     cleaned = raw.select(*[
         F.when(F.col(f"`{c}`").isin(tokens), F.lit(None).cast(StringType())).otherwise(F.col(f"`{c}`")).alias(c)

@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from parcelstar.operators.cleaning import clean_order_lines, clean_orders
+from parcelstar.operators.cleaning import clean_order_lines, clean_orders, parquet_stage
 from parcelstar.operators.model import build_dim_date, rollup_order_lines
+from parcelstar.session import new_run_dir
 from parcelstar.sources.schemas import ORDER_HEADERS, ORDER_LINES
 
 TS = dt.datetime(2023, 1, 1)
@@ -20,7 +21,7 @@ def header(order_id, record_no, order_date="2023-01-10", expected="2023-01-15",
 
 def run(spark, rows):
     df = spark.createDataFrame(rows, ORDER_HEADERS)
-    return {r.order_id: r for r in clean_orders(df).collect()}
+    return {r.order_id: r for r in clean_orders(df, parquet_stage(new_run_dir(spark, "test"))).collect()}
 
 
 def test_keeps_smallest_record_and_drops_missing_keys(spark):

@@ -1,6 +1,6 @@
 """Exact quantiles equal Spark's percentile on made-up values, including
-ties, negative values, a single value and NULL group keys, by both the
-distributed method and the bounded single aggregate."""
+ties, negative values, a single value and NULL group keys, from rows and
+from counted values."""
 
 from __future__ import annotations
 
@@ -19,9 +19,10 @@ QS = [0.0, 0.25, 0.5, 0.75, 0.9, 0.99, 1.0]
 def test_matches_percentile(spark, values):
     df = spark.createDataFrame([(("a" if i % 3 else None), v) for i, v in enumerate(values)] + [("b", None)],
                                "g string, v double")
-    for by, limit in (([], None), (["g"], None), (["g"], 10_000)):
+    counted = df.groupBy("g", "v").agg(F.count("*").alias("n"))
+    for rows, by, count in ((df, [], None), (df, ["g"], None), (counted, ["g"], "n")):
         got = {tuple(r[k] for k in by): [r[f"q{i}"] for i in range(len(QS))]
-               for r in exact_quantiles(df, "v", QS, by, max_aggregate_rows=limit).collect()}
+               for r in exact_quantiles(rows, "v", QS, by, count).collect()}
         want = {tuple(r[k] for k in by): list(r.p) for r in
                 df.filter(F.col("v").isNotNull()).groupBy(*by).agg(F.percentile("v", QS).alias("p")).collect()}
         assert got == want
