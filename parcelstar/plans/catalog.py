@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from parcelstar.operators import measures as M
 from parcelstar.operators import quality as Q
 from parcelstar.operators.model import Star
-from parcelstar.plans import analysis, jobs, kpis, reports, views
+from parcelstar.plans import analysis, jobs, kpis, planning, reports, views
 from parcelstar.session import new_run_dir
 from parcelstar.sources.tables import RawTables, table_path
 from parcelstar.streaming import intake
@@ -140,6 +140,12 @@ def stream_carrier_late_counts(spark, source_dir):
                    intake.read_carrier_late_counts)
 
 
+def stream_overdue_orders(spark, source_dir):
+    """Undelivered orders past their promised date at the end of 2024."""
+    return _stream(spark, source_dir, "stream_overdue_orders", intake.start_overdue_orders,
+                   lambda s, target: intake.read_overdue_orders(s, target, as_of="2024-12-31"))
+
+
 def stream_hourly_intake(spark, source_dir):
     return _stream(spark, source_dir, "stream_hourly_intake", intake.start_hourly_intake, intake.read_hourly_intake)
 
@@ -472,6 +478,47 @@ def approx_delay_quantiles_by_carrier(spark, source_dir):
     return reports.approx_delay_quantiles_by_carrier(_star(spark, source_dir).fact)
 
 
+# --------------------------------------------------------------------------
+# Planning
+# --------------------------------------------------------------------------
+
+def region_growth_by_year(spark, source_dir):
+    return planning.region_growth_by_year(_star(spark, source_dir).fact)
+
+
+def daily_warehouse_backlog(spark, source_dir):
+    return planning.daily_warehouse_backlog(_star(spark, source_dir).fact)
+
+
+def warehouse_late_anomalies(spark, source_dir):
+    return planning.warehouse_late_anomalies(_star(spark, source_dir).fact)
+
+
+def carrier_choice_by_route(spark, source_dir):
+    s = _star(spark, source_dir)
+    return planning.carrier_choice_by_route(s.fact, s.dim_customer, s.dim_carrier)
+
+
+def delay_drivers(spark, source_dir):
+    return planning.delay_drivers(_star(spark, source_dir).analytics)
+
+
+def reorder_after_delay(spark, source_dir):
+    s = _star(spark, source_dir)
+    return planning.reorder_after_delay(s.fact, s.dim_customer)
+
+
+def dashboard_saved_views(spark, source_dir):
+    s = _star(spark, source_dir)
+    return planning.dashboard_saved_views(s.fact, s.dim_carrier, s.dim_warehouse)
+
+
+def order_version_history(spark, source_dir):
+    """The history of all exported order records (written)."""
+    return _written(spark, "order_version_history",
+                    planning.order_version_history(RawTables(spark, source_dir).order_headers))
+
+
 # --------------------------------------------------------------------------
 # Profiling and data quality
 # --------------------------------------------------------------------------
@@ -501,11 +548,18 @@ def check_contract(spark, source_dir):
     return Q.check_contract(spark, {n: spark.read.parquet(table_path(source_dir, n)) for n in names})
 
 
+def inject_defects(spark, source_dir):
+    """The order records with further missing values, cost outliers and
+    repeated records, to try the cleaning on."""
+    return Q.inject_defects(RawTables(spark, source_dir).order_headers, key="record_no",
+                            null_cols=["actual_delivery_date", "shipping_cost", "carrier_id"], outlier_col="shipping_cost")
+
+
 def check_constraints(spark, source_dir):
     star = _star(spark, source_dir).store_fact()
     return Q.check_constraints({name: star.table(name) for name in Q.PRIMARY_KEYS})
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "F", "M", "Q", "Star", "analysis", "jobs", "kpis", "reports", "views",
+    "DataFrame", "SparkSession", "F", "M", "Q", "Star", "analysis", "jobs", "kpis", "planning", "reports", "views",
     "new_run_dir", "RawTables", "table_path", "intake", "annotations")]
