@@ -36,7 +36,7 @@ def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _without(docs, judge_quality(docs).where("NOT kept"))
+    return judge_quality(docs, with_documents=True).where("kept").select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

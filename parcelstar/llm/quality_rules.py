@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelstar.llm.staging import staged
 
@@ -79,20 +80,22 @@ def measure(text: bytes) -> tuple:
             len(lines) - len(set(lines)), int(covered.sum()), classes, common)
 
 
-def _measures(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    names = [id_col, "language", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+def _measures(docs: DataFrame, subject: Column, text_col: str, lang_col: str) -> DataFrame:
+    """``subject`` and the measures of each row."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    histograms = ["classes", "common"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = list(zip(*(measure(t.as_py()) for t in b.column(3)))) or [()] * 7
-            histograms = [pa.array([h.tolist() for h in r], pa.list_(pa.int64())) for r in rows[5:]]
-            yield pa.RecordBatch.from_arrays(
-                [*b.columns[:3], *(pa.array(r, pa.int64()) for r in rows[:5]), *histograms], [*names, "classes", "common"])
+            rows = list(zip(*(measure(t.as_py()) for t in b.column("text")))) or [()] * 7
+            columns = [pa.array(r, pa.int64()) for r in rows[:5]]
+            columns += [pa.array([h.tolist() for h in r], pa.list_(pa.int64())) for r in rows[5:]]
+            yield pa.RecordBatch.from_arrays([*b.columns[:-1], *columns], [*b.schema.names[:-1], *counts, *histograms])
 
-    rows = docs.select(F.col(id_col), F.col(lang_col).cast("string").alias("language"), F.xxhash64(text_col).alias("text_hash"),
+    rows = docs.select(subject, F.col(lang_col).cast("string").alias("language"),
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    schema = (f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, language string, "
-              + ", ".join(f"{n} long" for n in names[2:]) + ", classes array<long>, common array<long>")
+    schema = T.StructType(rows.schema.fields[:-1] + [T.StructField(n, T.LongType()) for n in counts]
+                          + [T.StructField(n, T.ArrayType(T.LongType())) for n in histograms])
     return rows.mapInArrow(run, schema)
 
 
@@ -108,10 +111,12 @@ def distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.abs(F.aggregate(both, F.lit(0.0), lambda s, x: s + x) / 2))  # rounding can give a tiny negative sum
 
 
-def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+                  with_documents: bool = False) -> DataFrame:
     """Measures and verdict per row of ``docs``.
 
-    Returns ``id_col``, ``text_hash``, ``n_words``, ``word_chars``,
+    Returns ``id_col``, or on request the whole row as ``document`` (so that
+    filtering needs no join back to the texts), ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (under
     ``MIN_WORDS`` words, or over half of them in repeated windows),
     ``char_distance``, ``word_distance`` and ``kept``.  References come
@@ -121,8 +126,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``MIN_COMMON_WORDS`` words are too short to judge.  NULL and empty texts
     fail; repeated rows are judged alike; other columns are ignored."""
     repeated = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    rows = staged(_measures(docs, id_col, text_col, lang_col).withColumn(
-        "base_failed", (F.col("n_words") < MIN_WORDS) | repeated), "text-measures")
+    subject = F.struct("*").alias("document") if with_documents else F.col(id_col)
+    rows = staged(_measures(docs, subject, text_col, lang_col).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeated), "text-measures")
     common = F.aggregate("common", F.lit(0).cast("long"), lambda a, n: a + n)
     shares = rows.withColumns({"chars": F.when(F.col("n_words") > 0, _shares(F.col("classes"))),
                                "words": F.when(common >= MIN_COMMON_WORDS, _shares(F.col("common")))})
@@ -135,5 +140,5 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "word_distance": distance(F.col("words"), F.col("usual_words"))})
     usual = (F.coalesce("char_distance", F.lit(0.0)) <= MAX_CHAR_DISTANCE) & (
         F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)
-    return judged.select(id_col, "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return judged.select("document" if with_documents else id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "char_distance", "word_distance", (~F.col("base_failed") & usual).alias("kept"))

@@ -94,4 +94,4 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Length, repetition and divergence measures of each document, and
     whether it stays."""
-    return quality_rules.judge_quality(_table(spark, source_dir, "documents")).drop("text_hash")
+    return quality_rules.judge_quality(_table(spark, source_dir, "documents"))
