@@ -28,8 +28,9 @@ from parcelstar.llm.staging import staged
 
 
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose id and text hash are in ``gone``."""
-    gone = staged(gone.select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")), "removed-documents")
+    """``docs`` less the rows whose id and text hash are in ``gone``, a list
+    that grows with ``docs`` and so is never sent whole to every executor."""
+    gone = gone.select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")).hint("merge")
     same = F.col("document.doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("document.text") == F.col("gone_hash"))
     return docs.select(F.struct("*").alias("document")).join(gone, same, "left_anti").select("document.*")
 
