@@ -30,3 +30,15 @@ def fact(spark, rows):
         v.setdefault("actual_date_key", None)
         out.append(tuple(v[f.name] for f in FACT_ORDERS.fields))
     return spark.createDataFrame(out, FACT_ORDERS)
+
+
+def fact_rows(spark, rows):
+    """Fact rows from partial dicts; what is not given is NULL."""
+    out = []
+    for i, r in enumerate(rows):
+        placed = r.get("order_date", dt.date(2024, 1, 1))
+        full = {"order_id": f"O{i:04d}", "order_date": placed, "order_year": placed.year, "order_quarter": (placed.month + 2) // 3,
+                "order_year_month": f"{placed:%Y-%m}", "order_status": "Delivered", "order_value": 10.0, "shipping_cost": 1.0,
+                "is_late": 0, "delay_days": 0, "lead_time_days": 3} | r
+        out.append(tuple(full.get(f.name) for f in FACT_ORDERS.fields))
+    return spark.createDataFrame(out, FACT_ORDERS)

@@ -8,25 +8,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from factrows import fact_rows
 from parcelstar.operators.quality import inject_defects
 from parcelstar.plans import planning
-from parcelstar.sources.schemas import FACT_ORDERS, ORDER_HEADERS
+from parcelstar.sources.schemas import ORDER_HEADERS
 
 DAY = dt.date(2024, 1, 1)
 
 
-def fact_rows(spark, rows):
-    """Fact rows from partial dicts; what is not given is NULL."""
-    out = []
-    for i, r in enumerate(rows):
-        placed = r.get("order_date", DAY)
-        full = {"order_id": f"O{i:04d}", "order_date": placed, "order_year": placed.year, "order_quarter": (placed.month + 2) // 3,
-                "order_year_month": f"{placed:%Y-%m}", "order_status": "Delivered", "order_value": 10.0, "shipping_cost": 1.0,
-                "is_late": 0, "delay_days": 0, "lead_time_days": 3} | r
-        out.append(tuple(full.get(f.name) for f in FACT_ORDERS.fields))
-    return spark.createDataFrame(out, FACT_ORDERS)
-
-
 def test_growth_needs_the_calendar_year_before(spark):
     rows = [("A", 2021, 10.0, 1), ("A", 2022, 30.0, 0), ("A", 2024, 5.0, 0), (None, 2022, 7.0, 1)]
     fact = fact_rows(spark, [{"region": r, "order_date": dt.date(y, 5, 1), "order_value": v, "is_late": late} for r, y, v, late in rows])
