@@ -185,6 +185,7 @@ class Star:
     spark: SparkSession
     raw: RawTables | None = None
     staging_dir: str | None = None
+    fact_is_stored: bool = False
     _tables: dict = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -245,10 +246,11 @@ class Star:
         return self._get("fact_orders", lambda: build_fact_orders(self.clean_orders, self.clean_order_lines))
 
     def store_fact(self) -> "Star":
-        """Write the fact to the staging folder, for reports that scan it
-        several times; without such a folder it stays lazy."""
-        if self.staging_dir and self.raw is not None:
+        """Write the fact to the staging folder, once, for reports that scan
+        it several times; without such a folder it stays lazy."""
+        if self.staging_dir and self.raw is not None and not self.fact_is_stored:
             self._tables["fact_orders"] = parquet_stage(self.staging_dir)(self.fact, "fact_orders")
+            self.fact_is_stored = True
         return self
 
     @property
