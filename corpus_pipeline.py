@@ -52,9 +52,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents as often as the mix of weighted sources takes them."""
+    """Documents as often as the mix of weighted sources takes them; one that
+    it takes in part goes in whole if that is at least half."""
+    mixed = mix_sources(docs).withColumn("copies", F.col("copies") + (F.col("share") >= 0.5).cast("int"))
     times = F.sequence(F.lit(1), F.col("copies"))
-    return mix_sources(docs).where("copies > 0").select("document", F.explode(times)).select("document.*")
+    return mixed.where("copies > 0").select("document", F.explode(times)).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total
 
 
 def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source: whole passes, and the largest key of the partial pass."""
+    """Per source: whole passes, the largest key that the partial pass takes
+    whole, and the key after it with the share that still fits."""
     shift = KEY_BITS - RANGE_BITS
     part = F.shiftright("key", shift)
     budget = targets.withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
@@ -71,15 +72,18 @@ def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     edge = staged(ranges.join(budget, F.col("source").eqNullSafe(F.col("of")))
                   .where("begin < rest AND rest <= end").select("of", "part", "begin", "rest"), "mix-ranges")
     inside = Window.partitionBy("source").orderBy("key").rangeBetween(Window.unboundedPreceding, 0)
-    middle = F.col("begin") + F.sum("size").over(inside) - F.col("size") / 2
+    alike = F.sum("size").over(Window.partitionBy("source", "key"))  # rows that repeat an id share a key
+    upto, rest = F.col("upto"), F.col("rest")
     last = (sizes.withColumn("in_part", part)
             .join(edge, F.col("source").eqNullSafe(F.col("of")) & (F.col("in_part") == F.col("part")))
-            .withColumn("taken", middle <= F.col("rest"))
-            .groupBy("source").agg(F.max(F.when(F.col("taken"), F.col("key"))).alias("key"), F.first("part").alias("part"))
-            .select(F.col("source").alias("cut_of"), F.coalesce("key", F.shiftleft("part", shift) - 1).alias("last_key")))
+            .withColumns({"upto": F.col("begin") + F.sum("size").over(inside), "alike": alike})
+            .groupBy("source").agg(
+                F.max(F.when(upto <= rest, F.col("key"))).alias("key"), F.first("part").alias("part"),
+                F.min(F.when(upto > rest, F.struct("key", (1 - (upto - rest) / F.col("alike")).alias("share")))).alias("edge"))
+            .select(F.col("source").alias("cut_of"), "edge", F.coalesce("key", F.shiftleft("part", shift) - 1).alias("last_key")))
     return budget.join(last, F.col("of").eqNullSafe(F.col("cut_of")), "left").select(
         "of", "source_size", "target", F.col("epochs").cast("int").alias("epochs"),
-        F.coalesce("last_key", F.lit(-1)).alias("last_key"))
+        F.coalesce("last_key", F.lit(-1)).alias("last_key"), F.col("edge.key").alias("edge_key"), F.col("edge.share").alias("edge_share"))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -88,8 +92,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """How often the mix takes each document.
 
     Returns ``document`` (the input row), ``source_size``, ``target`` (both
-    in words, of its source) and ``copies``.  Documents are taken whole; the
-    one on the edge of a budget is taken if that comes nearer to it.  Reruns
+    in words, of its source), ``copies`` and ``share``: how often the mix
+    takes it whole, and which part it takes besides.  Only the document on
+    the edge of its source's budget has a share above 0.  Reruns
     give the same mix.  NULL is a source of its own; texts that are NULL or
     empty have no words and follow their key; rows that repeat an id go
     together."""
@@ -102,4 +107,5 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        F.col(source_col).alias("own_source"))
     copies = F.col("epochs") + (F.col("key") <= F.col("last_key")).cast("int")
     return rows.join(cuts, F.col("own_source").eqNullSafe(F.col("of"))).select(
-        "document", "source_size", "target", copies.alias("copies"))
+        "document", "source_size", "target", copies.alias("copies"),
+        F.when(F.col("key") == F.col("edge_key"), F.col("edge_share")).otherwise(0.0).alias("share"))

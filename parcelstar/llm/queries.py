@@ -56,7 +56,8 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document go into a mix of weighted sources."""
     mixed = mixing.mix_sources(_table(spark, source_dir, "documents"))
     size = mixing.word_count(F.col("document.text"))
-    return mixed.select("document.doc_id", size.alias("size"), "source_size", "target", (size * F.col("copies")).alias("taken"))
+    taken = size * F.col("copies") + F.round(size * F.col("share")).cast("long")
+    return mixed.select("document.doc_id", size.alias("size"), "source_size", "target", taken.alias("taken"))
 
 
 def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -80,17 +80,17 @@ def test_mix_meets_its_targets(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies string")
     mixed = mix_sources(docs)
     got = mixed.select("document.doc_id", "document.source", word_count(mixed["document.text"]).alias("size"),
-                       "source_size", "target", "copies").collect()
+                       "source_size", "target", "copies", "share").collect()
     assert len(got) == len(rows)
     taken, sizes = Counter(), Counter()
     for r in got:
-        assert 0 <= r.copies <= 2
-        taken[r.source] += r.copies * r.size
+        assert 0 <= r.copies + r.share <= 2 and 0 <= r.share < 1
+        taken[r.source] += r.copies * r.size + round(r.share * r.size)
         sizes[r.source] += r.size
     targets = _plain_targets(sizes)
     for r in got:
         assert r.source_size == sizes[r.source] and r.target == pytest.approx(targets[r.source])
-        assert abs(taken[r.source] - r.target) <= 60
+        assert abs(taken[r.source] - r.target) <= 1
     again = mix_sources(docs.repartition(7)).select("document.doc_id", "copies").collect()
     assert sorted(map(str, again)) == sorted(str(r) for r in mixed.select("document.doc_id", "copies").collect())
     assert mix_sources(docs.limit(0)).count() == 0
