@@ -3,6 +3,9 @@ gives the same datasets, and the published fact is pruned by month."""
 
 from __future__ import annotations
 
+import glob
+import shutil
+
 from parcelstar.operators import measures as M
 from parcelstar.operators.model import Star
 from parcelstar.plans import jobs, kpis
@@ -21,8 +24,8 @@ def test_run_is_restartable(spark, sf001, scratch):
     assert first["fact_orders"] == first["analytics"] == first["clean_orders"] == star.clean_orders.count()
     # A stop inside the export: its marker is gone and one dataset is half written.
     spark.createDataFrame([("partial",)], "x string").write.mode("overwrite").csv(f"{dest}/kpis/kpi_global")
-    import shutil
-    shutil.rmtree(f"{dest}/_done/export")
+    (marker,) = glob.glob(f"{dest}/_done/*/export")
+    shutil.rmtree(marker)
     again = _counts(jobs.run_order_analytics(spark, sf001, dest))
     assert again == first
 
@@ -42,7 +45,7 @@ def test_published_fact_prunes_months(spark, sf001, scratch):
     counts = _counts(jobs.publish_star(star, f"{scratch}/pub"))
     assert counts["fact_orders"] == star.fact.count()
     assert spark.sql("SELECT count(*) FROM v_kpi_by_carrier").first()[0] > 0
-    published = jobs.read_star(spark, f"{scratch}/pub")
+    published = jobs.read_star(spark, jobs.current_star_dir(spark, f"{scratch}/pub"))
     sliced = M.slice_orders(published, {"order_year": [2023], "region": ["Europe"]})
     sliced.createOrReplaceTempView("sliced_for_plan")
     plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM sliced_for_plan").first()[0]
@@ -57,3 +60,12 @@ def test_star_schema_versions(spark, sf001, scratch):
     assert counts["dim_carrier"] == 13 and counts["fact_orders"] == counts["analytics"]
     current = jobs.current_star_dir(spark, f"{scratch}/star")
     assert spark.read.parquet(f"{current}/fact_orders").count() == counts["fact_orders"]
+
+
+def test_a_changed_source_runs_again(spark, scratch):
+    table = spark.range(3)
+    table.write.parquet(f"{scratch}/in/orders.parquet")
+    before = jobs._source_mark(spark, f"{scratch}/in")
+    assert jobs._source_mark(spark, f"{scratch}/in") == before
+    table.write.mode("append").parquet(f"{scratch}/in/orders.parquet")
+    assert jobs._source_mark(spark, f"{scratch}/in") != before
