@@ -19,9 +19,13 @@ from parcelstar.llm.spans import contains_any, match_spans
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f](?<![0-9a-f]{2})[0-9a-f]{23,}"
-IDENTITY = r"""\b(?i:username|user|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
+# Names may follow an underscore, as in DB_USER.
+IDENTITY_NAME = r"""(?:\b|(?<=_))(?i:username|user|login|client_?id|account_?id)["']?"""
+IDENTITY = IDENTITY_NAME + r"""\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
 ENDPOINT = r"""\b(?:https?|wss?|ftps?|s3|gs|jdbc:[a-z0-9]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?)://[^\s"'<>|]{4,}"""
-OPAQUE = r"[A-Za-z0-9+/_-](?<![A-Za-z0-9+/_=-]{2})[A-Za-z0-9+/_-]{31,}={0,2}"
+# The value of an identity is not the secret that belongs to it.
+OPAQUE = (r"[A-Za-z0-9+/_-](?<![A-Za-z0-9+/_-]{2})(?<!" + IDENTITY_NAME + r"""\x20{0,9}[:=]\x20{0,9}["']?.)"""
+          r"[A-Za-z0-9+/_-]{31,}={0,2}")
 LONG_RUN = r"[A-Za-z0-9+/_-](?<![A-Za-z0-9+/_-]{2})[A-Za-z0-9+/_-]{23}"
 
 BASE_KINDS = ("assign", "access", "hex")
