@@ -2,7 +2,7 @@
 
 Regular expressions propose spans, checksums confirm those that have one
 (Luhn for payment cards, mod-97 for bank accounts), and words that stand
-before a span raise or lower its score.  Everything is a column expression
+before a span, or before the list it is in, raise or lower its score.  Everything is a column expression
 on the row of the document, so there is no shuffle.
 """
 
@@ -60,13 +60,14 @@ def _mod97(value: Column) -> Column:
 
 def _findings(text: Column) -> Column:
     def kind(rank: int, name: str, pattern: str, score: float, keep=None, where: Column | None = None) -> Column:
-        found = match_spans(text, pattern, where)
+        against = lambda before: before.rlike(AGAINST)
+        weigh = lambda before: F.when(before.rlike(CONTEXT[name]), F.when(against(before), 0).otherwise(1)).when(against(before), -1)
+        found = match_spans(text, pattern, where, weigh)
         if keep is not None:
             found = F.filter(found, lambda s: keep(s["value"]))
         scored = F.transform(found, lambda s: F.struct(
             F.lit(rank).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), F.lit(name).alias("kind"),
-            (F.lit(score) + F.when(s["before"].rlike(CONTEXT[name]), 0.3).otherwise(0.0)
-             - F.when(s["before"].rlike(AGAINST), 0.3).otherwise(0.0)).alias("score"),
+            (F.lit(score) + 0.3 * s["weight"]).alias("score"),
             s["value"].alias("value")))
         return scored if name in BASE_KINDS else F.filter(scored, lambda s: s["score"] >= MIN_SCORE)
 

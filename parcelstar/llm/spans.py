@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 48
+LIST_GAP_CHARS = 240
 
 
 def contains_any(text: Column, *literals: str) -> Column:
@@ -17,33 +19,42 @@ def contains_any(text: Column, *literals: str) -> Column:
     return reduce(or_, (text.contains(x) for x in literals))
 
 
-def match_spans(text: Column, pattern: str, where: Column | None = None) -> Column:
+def match_spans(text: Column, pattern: str, where: Column | None = None,
+                weigh: Callable[[Column], Column] | None = None) -> Column:
     """All leftmost, non-overlapping matches of ``pattern`` (a Java regular
     expression that never matches an empty string), in order.
 
-    Gives an array of ``(start, end, value, before)``: positions count code
-    points from 0 with an exclusive end, ``before`` is the end of the text
-    between the previous match and this one.  Spark returns matches without
+    Gives an array of ``(start, end, value, weight)``: positions count code
+    points from 0 with an exclusive end.  Spark returns matches without
     positions, so these are summed from the lengths of the pieces between
-    the matches.  Texts for which ``where`` is false have none."""
+    the matches.  Texts for which ``where`` is false have none.
+
+    ``weigh`` gives the weight (an int) of the words before a match, from the
+    last ``CONTEXT_CHARS`` characters since the previous match, or NULL if they
+    say nothing.  Then a positive weight of the previous match goes on to this
+    one, if at most ``LIST_GAP_CHARS`` lie between them: one heading speaks for
+    a whole list or table, however long.  Else the weight is 0."""
     if where is not None:
         text = F.when(where, text).otherwise("")
+    weight = lambda gap: weigh(F.right(gap, F.lit(CONTEXT_CHARS))) if weigh else F.lit(0)
     pieces = F.zip_with(
         F.split(text, pattern, -1),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
         lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"),
-                                    F.right(gap, F.lit(CONTEXT_CHARS)).alias("before")),
+                                    F.when(value.isNotNull(), weight(gap)).alias("weight")),
     )
     found = F.filter(pieces, lambda p: p["value"].isNotNull())
-    spans = "array<struct<start:int,end:int,value:string,before:string>>"
+    spans = "array<struct<start:int,end:int,value:string,weight:int>>"
 
     def append(done: Column, p: Column) -> Column:
         start = done["at"] + p["gap"]
         end = start + F.length(p["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), p["value"].alias("value"), p["before"].alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        passed_on = F.when(p["gap"] <= LIST_GAP_CHARS, F.greatest(done["weight"], F.lit(0))).otherwise(0)
+        weight = F.coalesce(p["weight"], passed_on)
+        span = F.struct(start.alias("start"), end.alias("end"), p["value"].alias("value"), weight.alias("weight"))
+        return F.struct(end.alias("at"), weight.alias("weight"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(spans).alias("spans"))
+    nothing = F.struct(F.lit(0).alias("at"), F.lit(0).alias("weight"), F.array().cast(spans).alias("spans"))
     return F.aggregate(found, nothing, append, lambda done: done["spans"])
 
 
