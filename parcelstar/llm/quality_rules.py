@@ -24,9 +24,11 @@ from parcelstar.llm.staging import staged
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MIN_COMMON_WORDS = 40
 MAX_CHAR_DISTANCE = 0.19
-MAX_WORD_DISTANCE = 0.85
+# Short texts stray further by chance: their limit is higher by
+# SHORT_TEXT_STRAY over the square root of their words.
+MAX_WORD_DISTANCE = 0.2
+SHORT_TEXT_STRAY = 0.8
 
 # Very common words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -59,7 +61,7 @@ def _class_of() -> np.ndarray:
 def measure(text: bytes) -> tuple:
     """Counts of one UTF-8 text: words, characters in words, symbols, lines
     equal to an earlier one, words in repeated three-word windows, and the
-    histograms of character classes and common words."""
+    histograms of character classes and common words, all other words last."""
     codes = np.frombuffer(text.decode().encode("utf-32-le"), np.uint32)
     ascii_counts = np.bincount(codes[codes < 128], minlength=128)
     words = text.split()
@@ -71,11 +73,9 @@ def measure(text: bytes) -> tuple:
         at = np.flatnonzero(np.fromiter((counts[w] > 1 for w in windows), bool, len(windows)))
         covered[np.concatenate([at, at + 1, at + 2])] = True
     classes = np.bincount(_class_of()[np.minimum(codes, 0xFFFF)], minlength=len(CLASSES))
-    common = np.zeros(len(COMMON), np.int64)
+    common = np.zeros(len(COMMON) + 1, np.int64)
     for word, n in Counter(text.lower().split()).items():
-        i = COMMON.get(word)
-        if i is not None:
-            common[i] = n
+        common[COMMON.get(word, -1)] += n
     return (len(words), len(codes) - int(ascii_counts[list(WHITE)].sum()), int(ascii_counts[list(SYMBOLS)].sum()),
             len(lines) - len(set(lines)), int(covered.sum()), classes, common)
 
@@ -122,23 +122,23 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``char_distance``, ``word_distance`` and ``kept``.  References come
     from all documents of a language that pass the base rules: the median of
     each character class, so that odd texts don't shift it, and the mean of
-    each word's share.  NULL is a language of its own.  Word histograms with fewer than
-    ``MIN_COMMON_WORDS`` words are too short to judge.  NULL and empty texts
-    fail; repeated rows are judged alike; other columns are ignored."""
+    each word's share.  NULL is a language of its own, but may be a mix of several:
+    there only the share of common words as a whole is compared.  Texts with fewer
+    than ``MIN_WORDS`` words have no word distance.  NULL and empty texts fail; repeated rows are judged alike; other columns are ignored."""
     repeated = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     subject = F.struct("*").alias("document") if with_documents else F.col(id_col)
     rows = staged(_measures(docs, subject, text_col, lang_col).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeated), "text-measures")
-    common = F.aggregate("common", F.lit(0).cast("long"), lambda a, n: a + n)
     shares = rows.withColumns({"chars": F.when(F.col("n_words") > 0, _shares(F.col("classes"))),
-                               "words": F.when(common >= MIN_COMMON_WORDS, _shares(F.col("common")))})
+                               "words": F.when(F.col("n_words") >= MIN_WORDS, _shares(F.col("common")))})
     references = staged(shares.where("NOT base_failed").groupBy(F.col("language").alias("of")).agg(
         F.array(*(F.percentile_approx(F.get("chars", F.lit(i)), 0.5, 1000) for i in range(len(CLASSES)))).alias("usual_chars"),
-        F.array(*(F.avg(F.get("words", F.lit(i))) for i in range(len(COMMON)))).alias("usual_words")), "language-references")
+        F.array(*(F.avg(F.get("words", F.lit(i))) for i in range(len(COMMON) + 1))).alias("usual_words")), "language-references")
     references = references.withColumn("usual_chars", _shares(F.col("usual_chars")))
+    compared = lambda words: F.when(F.col("language").isNull(), F.array(1 - F.get(words, F.lit(len(COMMON))), F.get(words, F.lit(len(COMMON))))).otherwise(F.col(words))
     judged = shares.join(references, F.col("language").eqNullSafe(F.col("of")), "left").withColumns({
         "char_distance": distance(F.col("chars"), F.col("usual_chars")),
-        "word_distance": distance(F.col("words"), F.col("usual_words"))})
+        "word_distance": distance(compared("words"), compared("usual_words"))})
     usual = (F.coalesce("char_distance", F.lit(0.0)) <= MAX_CHAR_DISTANCE) & (
-        F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)
+        F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE + SHORT_TEXT_STRAY / F.sqrt("n_words"))
     return judged.select("document" if with_documents else id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "char_distance", "word_distance", (~F.col("base_failed") & usual).alias("kept"))

@@ -56,6 +56,16 @@ def test_divergent_texts_go_and_prose_stays(spark):
     assert all(not rows[i].kept and rows[i].char_distance > MAX_CHAR_DISTANCE for i in range(60, 63))
 
 
+def test_texts_without_common_words_go(spark):
+    rng = random.Random(5)
+    salad = [" ".join(rng.choice("river stone walked under bright morning sky house tree".split()) + rng.choice("abcdefgh") for _ in range(n))
+             for n in (60, 300, 3000)]
+    rows = [(i, _prose(rng), "en" if i % 2 else None) for i in range(80)]
+    rows += [(100 + i, t, lang) for i, t in enumerate(salad) for lang in ("en", None)]
+    got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert all(r.kept == (r.doc_id < 100) for r in got)
+
+
 def test_classifier_is_accurate_on_held_out_texts(spark):
     rng = random.Random(3)
     rows = [(i, _prose(rng, 80) if i % 3 else _prose(rng, 80).replace(" ", rng.choice([" | ", "%% "])), int(i % 3 > 0), 0.5)
