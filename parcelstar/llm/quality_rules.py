@@ -29,6 +29,9 @@ MAX_CHAR_DISTANCE = 0.19
 # SHORT_TEXT_STRAY over the square root of their words.
 MAX_WORD_DISTANCE = 0.2
 SHORT_TEXT_STRAY = 0.8
+# How much nearer another language must be, and how many texts must speak for it.
+OTHER_LANGUAGE_MARGIN = 0.05
+MIN_LANGUAGE_TEXTS = 20
 
 # Very common words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -123,7 +126,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     from all documents of a language that pass the base rules: the median of
     each character class, so that odd texts don't shift it, and the mean of
     each word's share.  NULL is a language of its own, but may be a mix of several:
-    there only the share of common words as a whole is compared.  Texts with fewer
+    there only the share of common words as a whole is compared.  A text whose words
+    are clearly nearer to another language than to its own fails.  Texts with fewer
     than ``MIN_WORDS`` words have no word distance.  NULL and empty texts fail; repeated rows are judged alike; other columns are ignored."""
     repeated = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     subject = F.struct("*").alias("document") if with_documents else F.col(id_col)
@@ -131,14 +135,21 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     shares = rows.withColumns({"chars": F.when(F.col("n_words") > 0, _shares(F.col("classes"))),
                                "words": F.when(F.col("n_words") >= MIN_WORDS, _shares(F.col("common")))})
     references = staged(shares.where("NOT base_failed").groupBy(F.col("language").alias("of")).agg(
+        F.count("*").alias("n_texts"),
         F.array(*(F.percentile_approx(F.get("chars", F.lit(i)), 0.5, 1000) for i in range(len(CLASSES)))).alias("usual_chars"),
         F.array(*(F.avg(F.get("words", F.lit(i))) for i in range(len(COMMON) + 1))).alias("usual_words")), "language-references")
     references = references.withColumn("usual_chars", _shares(F.col("usual_chars")))
     compared = lambda words: F.when(F.col("language").isNull(), F.array(1 - F.get(words, F.lit(len(COMMON))), F.get(words, F.lit(len(COMMON))))).otherwise(F.col(words))
-    judged = shares.join(references, F.col("language").eqNullSafe(F.col("of")), "left").withColumns({
+    known = references.where(F.col("of").isNotNull() & (F.col("n_texts") >= MIN_LANGUAGE_TEXTS)).agg(
+        F.collect_list(F.struct("of", "usual_words")).alias("known"))  # one row, as long as the list of languages
+    others = F.filter("known", lambda k: k["of"] != F.col("language"))
+    nearest = F.array_min(F.transform(others, lambda k: distance(F.col("words"), k["usual_words"])))
+    judged = shares.join(references, F.col("language").eqNullSafe(F.col("of")), "left").crossJoin(F.broadcast(known)).withColumns({
         "char_distance": distance(F.col("chars"), F.col("usual_chars")),
-        "word_distance": distance(compared("words"), compared("usual_words"))})
+        "word_distance": distance(compared("words"), compared("usual_words")),
+        "other_distance": nearest})
     usual = (F.coalesce("char_distance", F.lit(0.0)) <= MAX_CHAR_DISTANCE) & (
-        F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE + SHORT_TEXT_STRAY / F.sqrt("n_words"))
+        F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE + SHORT_TEXT_STRAY / F.sqrt("n_words")) & (
+        F.coalesce(F.col("word_distance") - F.col("other_distance"), F.lit(0.0)) <= OTHER_LANGUAGE_MARGIN)
     return judged.select("document" if with_documents else id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "char_distance", "word_distance", (~F.col("base_failed") & usual).alias("kept"))

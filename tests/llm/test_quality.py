@@ -66,6 +66,16 @@ def test_texts_without_common_words_go(spark):
     assert all(r.kept == (r.doc_id < 100) for r in got)
 
 
+def test_texts_marked_with_another_language_go(spark):
+    rng = random.Random(6)
+    common = {"es": "de la el los que en se del las con", "fr": "de la le les que en et des du une"}
+    other = lambda: rng.choice(["piedra", "maison", "sol", "table"]) + rng.choice("abcdefgh") + rng.choice("abcdefgh")
+    text = lambda lang: " ".join(rng.choice(common[lang].split()) if rng.random() < 0.22 else other() for _ in range(300))
+    rows = [(i, text(lang), lang) for i in range(40) for lang in common] + [(100, text("es"), "fr"), (101, text("fr"), "es")]
+    got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert all(r.kept == (r.doc_id < 100) for r in got)
+
+
 def test_classifier_is_accurate_on_held_out_texts(spark):
     rng = random.Random(3)
     rows = [(i, _prose(rng, 80) if i % 3 else _prose(rng, 80).replace(" ", rng.choice([" | ", "%% "])), int(i % 3 > 0), 0.5)
