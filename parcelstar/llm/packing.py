@@ -1,6 +1,6 @@
 """Tokenized documents packed into training sequences of a fixed size.
 
-Documents are packed best-fit where they lie.  Sequences that come out
+Documents are dealt out at random and packed best-fit in each task.  Sequences that come out
 nearly full are finished; the others go on, as items of their combined
 length, to fewer and fewer tasks until one task has tried them all.
 """
@@ -146,8 +146,9 @@ def _merge(items: pa.Table, size: int) -> pa.Table:
     fields = [flat.type.field(i) for i in range(flat.type.num_fields)]
     flat = pa.StructArray.from_arrays([offset if f.name == "offset" else flat.field(f.name) for f in fields], fields=fields)
     edges = np.concatenate([[0], np.cumsum(np.add.reduceat(counts, first))])
-    return pa.table({"length": np.add.reduceat(lengths[order], first),
-                     "members": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), flat)})
+    return pa.table([pa.array(np.add.reduceat(lengths[order], first)),
+                     pa.ListArray.from_arrays(pa.array(edges, pa.int32()), flat, type=members.type)],
+                    schema=items.schema)  # so that bins can be packed again with further items
 
 
 def _pack(items: DataFrame, size: int, turn: int, last: bool) -> DataFrame:
@@ -188,12 +189,16 @@ def pack_sequences(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: which sequence of at
     most ``size`` tokens holds the piece, and where.
 
+    Pieces are shuffled first, so that each task, and each part of its rows that
+    it packs at once, holds the same mix of lengths, however the input is ordered.
+
     ``pieces`` has a ``length`` of 1 to ``size`` per row; rows may repeat and
     other columns stay as they are.  A task hands its ``PASSED_ON`` emptiest
     unfinished sequences on, which is more than later tasks can fill; any
     others are finished as they are, so nothing is left out."""
     names = pieces.columns
-    rows = pieces.select(F.col("length"), F.array(F.struct(*names, F.lit(0).cast("long").alias("offset"))).alias("members"))
+    mixed = pieces.hint("repartition").sortWithinPartitions(F.rand(1))
+    rows = mixed.select(F.col("length"), F.array(F.struct(*names, F.lit(0).cast("long").alias("offset"))).alias("members"))
     tasks, finished = None, None
     for turn in count():
         last = tasks == 1
