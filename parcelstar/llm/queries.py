@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelstar.llm import (line_dedup, mixing, packing, personal_data, quality_model, quality_rules, secret_scan,
-                            sharding, simhash, vector_dedup)
+from parcelstar.llm import (centroid_clusters, language_id, line_dedup, mixing, packing, personal_data, quality_model,
+                            quality_rules, secret_scan, sharding, simhash, vector_dedup)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -96,3 +96,18 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Length, repetition and divergence measures of each document, and
     whether it stays."""
     return quality_rules.judge_quality(_table(spark, source_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of each vector, its distance, and a digest of the centroid."""
+    placed = centroid_clusters.cluster_vectors(_table(spark, source_dir, "embeddings"))
+    return placed.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each document by its spelling.  A quarter of the ids, by
+    their checksum, never teach the model, so its accuracy can be measured there."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    told = language_id.tell_languages(docs, language_id.learn_languages(docs.where(~held_out)))
+    return told.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
