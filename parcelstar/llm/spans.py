@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 48
 LIST_GAP_CHARS = 240
+# Matches are added up in blocks of this size, so a fold never copies more.
+BLOCK_MATCHES = 256
 
 
 def contains_any(text: Column, *literals: str) -> Column:
@@ -43,19 +45,51 @@ def match_spans(text: Column, pattern: str, where: Column | None = None,
         lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"),
                                     F.when(value.isNotNull(), weight(gap)).alias("weight")),
     )
-    found = F.filter(pieces, lambda p: p["value"].isNotNull())
-    spans = "array<struct<start:int,end:int,value:string,weight:int>>"
+    return _bound(F.filter(pieces, lambda p: p["value"].isNotNull()), lambda found: F.when(F.size(found) > 0, _placed(found)).otherwise(
+        F.array().cast("array<struct<start:int,end:int,value:string,weight:int>>")))
 
-    def append(done: Column, p: Column) -> Column:
+
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _placed(found: Column) -> Column:
+    """Spans from the gaps before the matches and their lengths.
+
+    A fold that collects an array copies it at every step.  So each block of
+    matches is placed from 0 on, then the blocks one after the other; the time
+    stays in proportion to the matches, up to many millions in one text.  A
+    weight that a block takes over from the one before is NULL until then."""
+    carried = lambda before: F.when(before.isNotNull(), F.greatest(before, F.lit(0)))
+
+    def place(done: Column, p: Column) -> Column:
         start = done["at"] + p["gap"]
         end = start + F.length(p["value"])
-        passed_on = F.when(p["gap"] <= LIST_GAP_CHARS, F.greatest(done["weight"], F.lit(0))).otherwise(0)
-        weight = F.coalesce(p["weight"], passed_on)
+        weight = F.coalesce(p["weight"], F.when(p["gap"] > LIST_GAP_CHARS, 0), carried(done["weight"]))
         span = F.struct(start.alias("start"), end.alias("end"), p["value"].alias("value"), weight.alias("weight"))
-        return F.struct(end.alias("at"), weight.alias("weight"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return _state(end, weight, F.concat(done["items"], F.array(span)))
+
+    def follow(done: Column, block: Column) -> Column:
+        here = F.struct(done["at"].alias("at"), done["weight"].alias("weight"))
+        return _state(done["at"] + block["at"], F.coalesce(block["weight"], carried(done["weight"])), F.concat(done["items"], F.array(here)))
+
+    def move(block: Column, before: Column) -> Column:
+        return F.transform(block["items"], lambda s: F.struct(
+            (before["at"] + s["start"]).alias("start"), (before["at"] + s["end"]).alias("end"), s["value"].alias("value"),
+            F.coalesce(s["weight"], carried(before["weight"])).alias("weight")))
+
+    no_spans = F.array().cast("array<struct<start:int,end:int,value:string,weight:int>>")
+    no_starts = F.array().cast("array<struct<at:int,weight:int>>")
+    unknown = F.lit(None).cast("int")
+    firsts = F.sequence(F.lit(1), F.size(found), F.lit(BLOCK_MATCHES))
+    blocks = F.transform(firsts, lambda i: F.aggregate(F.slice(found, i, BLOCK_MATCHES), _state(F.lit(0), unknown, no_spans), place))
+    return _bound(blocks, lambda placed: F.flatten(F.zip_with(
+        placed, F.aggregate(placed, _state(F.lit(0), F.lit(0), no_starts), follow, lambda done: done["items"]), move)))
+
 
-    nothing = F.struct(F.lit(0).alias("at"), F.lit(0).alias("weight"), F.array().cast(spans).alias("spans"))
-    return F.aggregate(found, nothing, append, lambda done: done["spans"])
+def _state(at: Column, weight: Column, items: Column) -> Column:
+    return F.struct(at.alias("at"), weight.alias("weight"), items.alias("items"))
 
 
 def digits(value: Column) -> Column:
