@@ -69,3 +69,12 @@ def nan_to_null(c: Column | str) -> Column:
     """Turn a floating NaN into NULL so that it counts as missing."""
     c = _col(c)
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+
+
+def parse_number(c: Column | str, kind: str = "double", fill: float | None = None) -> Column:
+    """A text field as a number; what is no plain decimal number of that
+    kind (``1.5f``, ``1,000``, a fraction for an integer) becomes ``fill``."""
+    c = _col(c)
+    plain = r"\A[+-]?\d+\z" if kind in ("int", "bigint") else r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
+    number = F.when(c.rlike(plain), c.try_cast(kind))
+    return number if fill is None else F.coalesce(number, F.lit(fill).cast(kind))

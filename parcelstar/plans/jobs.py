@@ -7,8 +7,8 @@ written datasets back, so the counts describe what is actually on disk.
 Outputs are replaced whole (``mode('overwrite')``).  The modelling job
 and publishing jobs write a complete new version of their tables and then
 mark it complete, so a failed run leaves the previous set readable.
-The whole run records a marker per finished stage, which names the source
-files it read; run again with the same destination after a stop, it skips
+The whole run keeps its outputs apart by the source files they come from,
+with a marker for each finished stage; run again after a stop, it skips the
 stages finished for the same files and overwrites the partial output of the
 interrupted one, so every dataset ends up the same.
 """
@@ -16,8 +16,6 @@ interrupted one, so every dataset ends up the same.
 from __future__ import annotations
 
 import logging
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +25,7 @@ from parcelstar.operators.cleaning import clean_order_lines, clean_orders, parqu
 from parcelstar.operators.model import STAR_TABLES, Star, build_analytics_dataset
 from parcelstar.operators.quality import quality_report
 from parcelstar.plans.kpis import KPI_TABLES, kpi_tables, top_worst_carriers
+from parcelstar.plans.versions import complete_version, current_version_dir, new_version_dir
 from parcelstar.plans.views import register_views
 from parcelstar.sources.schemas import CLEAN_ORDER_LINES, CLEAN_ORDERS, FACT_ORDERS
 from parcelstar.sources.tables import RawTables, read_parquet, write_csv
@@ -112,23 +111,6 @@ def read_clean(spark: SparkSession, clean_dir: str, raw: RawTables | None = None
 # Modelling
 # --------------------------------------------------------------------------
 
-def _new_version() -> str:
-    """A name no earlier version has, later than all of them."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def _complete(spark: SparkSession, dest: str, version: str) -> None:
-    """Mark a version as whole.  The mark is never changed, so until it is
-    there readers use the version before."""
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.text(_path(dest, "versions", version, "_complete"))
-
-
-def current_star_dir(spark: SparkSession, dest: str) -> str:
-    """Folder of the latest complete version under ``dest``."""
-    marks = spark.read.text(_path(dest, "versions", "*", "_complete"))
-    return _path(dest, "versions", marks.agg(F.max("value")).first()[0])
-
-
 def build_star_schema(star: Star, dest: str) -> DataFrame:
     """Write the calendar, four dimensions, the fact and the analytics
     table as a new version, then mark it complete.
@@ -136,15 +118,14 @@ def build_star_schema(star: Star, dest: str) -> DataFrame:
     The fact is written first and the analytics table is built from the
     written fact, so the line rollup and its join run once."""
     spark = star.spark
-    version = _new_version()
-    root = _path(dest, "versions", version)
+    root = new_version_dir(dest)
     paths = {t: _path(root, t) for t in STAR_TABLES}
     for t in ("dim_customer", "dim_product", "dim_carrier", "dim_warehouse", "dim_date", "fact_orders"):
         write_parquet(star.table(t), paths[t])
     written = Star.from_tables(spark, **{t: spark.read.parquet(paths[t]) for t in STAR_TABLES[:-1]})
     write_parquet(build_analytics_dataset(written.fact, written.dim_carrier, written.dim_warehouse,
                                           written.dim_product), paths["analytics"])
-    _complete(spark, dest, version)
+    complete_version(spark, root)
     return row_counts(spark, paths)
 
 
@@ -176,15 +157,14 @@ def publish_star(star: Star, dest: str, register: bool = True) -> DataFrame:
     task writes files for only a few months.  Then register the published
     tables and the eight views by name and report the row counts read back."""
     spark = star.spark
-    version = _new_version()
-    root = _path(dest, "versions", version)
+    root = new_version_dir(dest)
     paths = {t: _path(root, t) for t in PUBLISHED_TABLES}
     for t in PUBLISHED_TABLES[:-1]:
         write_parquet(star.table(t), paths[t])
     fact = (star.fact.repartitionByRange("order_year_month", "order_id")
             .sortWithinPartitions("order_year_month", "order_id"))
     write_parquet(fact, paths["fact_orders"], partition_by="order_year_month")
-    _complete(spark, dest, version)
+    complete_version(spark, root)
     if register:
         published = read_star(spark, root)
         register_views(spark, published)
@@ -227,21 +207,26 @@ def _source_mark(spark: SparkSession, source_dir: str) -> str:
     return str(files.agg(F.coalesce(F.sum(F.col("h").cast("decimal(20,0)")), F.lit(0))).first()[0]).replace("-", "n")
 
 
+def run_dir(spark: SparkSession, source_dir: str, dest: str) -> str:
+    """Where :func:`run_order_analytics` keeps the outputs of these source files."""
+    return _path(dest, "sources", _source_mark(spark, source_dir))
+
+
 def run_order_analytics(spark: SparkSession, source_dir: str, dest: str, fmt: str = "parquet") -> DataFrame:
     """Clean, report quality, model, publish and export, restartable.
 
-    Each stage writes under ``dest`` and then a ``_done/<source>/<stage>``
-    marker, where ``<source>`` stands for the names, sizes and times of the
-    source files.  A rerun with the same ``dest`` skips the stages with a
-    marker for the present files and overwrites whatever an interrupted
-    stage left behind."""
-    source = _source_mark(spark, source_dir)
+    Outputs and a ``_done/<stage>`` marker for each finished stage lie in
+    :func:`run_dir`, a folder of ``dest`` that stands for the names, sizes and
+    times of the source files.  A rerun for the same files skips the stages
+    with a marker and overwrites what an interrupted stage left behind; other
+    files, or the same ones changed, never meet its outputs."""
+    dest = run_dir(spark, source_dir, dest)
     raw = RawTables(spark, source_dir, fmt)
     clean_dir, star_dir = _path(dest, "clean"), _path(dest, "star")
     pub_dir, kpi_dir = _path(dest, "published"), _path(dest, "kpis")
 
     def stage(name: str, work) -> None:
-        marker = _path(dest, "_done", source, name)
+        marker = _path(dest, "_done", name)
         if _exists(spark, marker):
             return
         work()
@@ -249,11 +234,11 @@ def run_order_analytics(spark: SparkSession, source_dir: str, dest: str, fmt: st
 
     stage("clean", lambda: run_cleaning(raw, clean_dir).collect())
     stage("model", lambda: build_star_schema(read_clean(spark, clean_dir, raw), star_dir).collect())
-    star = read_star(spark, current_star_dir(spark, star_dir))
+    star = read_star(spark, current_version_dir(spark, star_dir))
     stage("publish", lambda: publish_star(star, pub_dir, register=False).collect())
     stage("export", lambda: export_kpis(star, kpi_dir).collect())
 
-    current = current_star_dir(spark, star_dir)
+    current = current_version_dir(spark, star_dir)
     parquet = {
         "clean_orders": _path(clean_dir, "clean_orders"),
         "clean_order_lines": _path(clean_dir, "clean_order_lines"),

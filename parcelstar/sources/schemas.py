@@ -53,6 +53,13 @@ RAW_SCHEMAS = {
     "warehouses": WAREHOUSES,
 }
 
+# CSV imports hold dates instead of their text.
+IMPORTED_SCHEMAS = {
+    name: StructType([StructField(f.name, DT if f.name in ("order_date", "expected_delivery_date", "actual_delivery_date")
+                                  else f.dataType) for f in schema.fields])
+    for name, schema in RAW_SCHEMAS.items()
+}
+
 # Cleaned tables.
 CLEAN_ORDERS = _schema(
     ("order_id", S), ("customer_id", S), ("order_date", DT), ("expected_delivery_date", DT),

@@ -10,19 +10,16 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
+from pyspark.sql.types import DataType, DateType, DoubleType, FloatType, NumericType, StringType, StructType
 
-from parcelstar.functions.numeric import nan_to_null
+from parcelstar.functions.dates import parse_iso_date
+from parcelstar.functions.numeric import nan_to_null, parse_number
 from parcelstar.sources.schemas import RAW_SCHEMAS
 
-# Tokens that the CSV import treats as missing (the default missing-value
-# markers of pandas' read_csv).
-CSV_NA_TOKENS = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
-    "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-)
+# CSV fields that stand for a missing value.
+MISSING_FIELDS = ("", "#N/A", "#NA", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 
 def normalize_column_name(name: str) -> str:
@@ -36,16 +33,14 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[normalize_column_name(c) for c in df.columns])
 
 
-def conform(df: DataFrame, schema: StructType, safe: bool = False) -> DataFrame:
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns in its order, cast to its types.
-
-    Floating NaN becomes NULL.  With ``safe=True`` values that do not parse
-    become NULL instead of failing (used for text inputs)."""
+    Floating NaN becomes NULL."""
     cols = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
         if df.schema[f.name].dataType != f.dataType:
-            c = c.try_cast(f.dataType) if safe else c.cast(f.dataType)
+            c = c.cast(f.dataType)
         if isinstance(f.dataType, (DoubleType, FloatType)):
             c = nan_to_null(c)
         cols.append(c.alias(f.name))
@@ -66,18 +61,40 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return conform(require_columns(normalize_columns(spark.read.parquet(path)), schema, path), schema)
 
 
+def read_csv_fields(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The fields of a UTF-8 CSV with a header as they stand there, all text,
+    under normalized names and in the schema's order.
+
+    Quoted fields may hold commas, quotes and line breaks.  A missing file or
+    column fails."""
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+           .option("encoding", "UTF-8").csv(path))
+    return require_columns(normalize_columns(raw), schema, path).select(*(f"`{f.name}`" for f in schema.fields))
+
+
+def is_missing(field: Column) -> Column:
+    """Whether a CSV field stands for a missing value."""
+    return field.isNull() | field.isin(*MISSING_FIELDS)
+
+
+def typed_field(field: Column, dtype: DataType) -> Column:
+    """A text field as a value of ``dtype``, NULL where it doesn't fit.
+    Text is kept as it is, a date must be a valid ``yyyy-MM-dd``."""
+    if isinstance(dtype, StringType):
+        return field
+    if isinstance(dtype, DateType):
+        return parse_iso_date(field)
+    if isinstance(dtype, NumericType):
+        return parse_number(field, dtype.simpleString())
+    return F.when(field.rlike(r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}"), field.try_cast(dtype))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a UTF-8 CSV with a header: every field as text first, headers
-    normalized, the usual missing-value tokens as NULL, then cast to the
-    schema; values that do not parse become NULL.  A missing file fails."""
-    raw = spark.read.option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(path)
-    raw = require_columns(normalize_columns(raw), schema, path)
-    tokens = list(CSV_NA_TOKENS)
-    cleaned = raw.select(*[
-        F.when(F.col(f"`{c}`").isin(tokens), F.lit(None).cast(StringType())).otherwise(F.col(f"`{c}`")).alias(c)
-        for c in raw.columns
-    ])
-    return conform(cleaned, schema, safe=True)
+    """Read a CSV typed by ``schema``; missing fields and those that don't
+    fit their type are NULL."""
+    fields = read_csv_fields(spark, path, schema)
+    return fields.select(*(F.when(~is_missing(F.col(f.name)), typed_field(F.col(f.name), f.dataType)).alias(f.name)
+                           for f in schema.fields))
 
 
 def write_csv(df: DataFrame, path: str) -> None:

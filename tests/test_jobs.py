@@ -3,12 +3,13 @@ gives the same datasets, and the published fact is pruned by month."""
 
 from __future__ import annotations
 
-import glob
 import shutil
 
 from parcelstar.operators import measures as M
 from parcelstar.operators.model import Star
 from parcelstar.plans import jobs, kpis
+from parcelstar.plans.versions import current_version_dir
+from parcelstar.sources.schemas import RAW_SCHEMAS
 
 
 def _counts(df):
@@ -23,13 +24,23 @@ def test_run_is_restartable(spark, sf001, scratch):
     star = Star.from_source(spark, sf001)
     assert first["fact_orders"] == first["analytics"] == first["clean_orders"] == star.clean_orders.count()
     # A stop inside the export: its marker is gone and one dataset is half written.
-    spark.createDataFrame([("partial",)], "x string").write.mode("overwrite").csv(f"{dest}/kpis/kpi_global")
-    (marker,) = glob.glob(f"{dest}/_done/*/export")
-    shutil.rmtree(marker)
+    outputs = jobs.run_dir(spark, sf001, dest)
+    spark.createDataFrame([("partial",)], "x string").write.mode("overwrite").csv(f"{outputs}/kpis/kpi_global")
+    shutil.rmtree(f"{outputs}/_done/export")
     again = _counts(jobs.run_order_analytics(spark, sf001, dest))
     assert again == first
 
 
+def test_run_follows_the_source(spark, sf001, scratch):
+    """A source that changes and changes back gets its own rows each time."""
+    for name in RAW_SCHEMAS:
+        rows = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (rows.where("record_no % 2 = 0") if name == "order_headers" else rows).coalesce(1).write.parquet(f"{scratch}/half/{name}.parquet")
+    runs = [_counts(jobs.run_order_analytics(spark, source, f"{scratch}/run")) for source in (sf001, f"{scratch}/half", sf001)]
+    assert runs[0] == runs[2]
+    assert 0 < runs[1]["clean_orders"] < runs[0]["clean_orders"]
+
+
 def test_export_reads_back(spark, sf001, scratch):
     star = Star.from_source(spark, sf001)
     counts = _counts(jobs.export_kpis(star, f"{scratch}/kpis"))
@@ -45,7 +56,7 @@ def test_published_fact_prunes_months(spark, sf001, scratch):
     counts = _counts(jobs.publish_star(star, f"{scratch}/pub"))
     assert counts["fact_orders"] == star.fact.count()
     assert spark.sql("SELECT count(*) FROM v_kpi_by_carrier").first()[0] > 0
-    published = jobs.read_star(spark, jobs.current_star_dir(spark, f"{scratch}/pub"))
+    published = jobs.read_star(spark, current_version_dir(spark, f"{scratch}/pub"))
     sliced = M.slice_orders(published, {"order_year": [2023], "region": ["Europe"]})
     sliced.createOrReplaceTempView("sliced_for_plan")
     plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM sliced_for_plan").first()[0]
@@ -58,7 +69,7 @@ def test_star_schema_versions(spark, sf001, scratch):
     jobs.run_cleaning(raw_star.raw, f"{scratch}/clean")
     counts = _counts(jobs.build_star_schema(jobs.read_clean(spark, f"{scratch}/clean", raw_star.raw), f"{scratch}/star"))
     assert counts["dim_carrier"] == 13 and counts["fact_orders"] == counts["analytics"]
-    current = jobs.current_star_dir(spark, f"{scratch}/star")
+    current = current_version_dir(spark, f"{scratch}/star")
     assert spark.read.parquet(f"{current}/fact_orders").count() == counts["fact_orders"]
 
 

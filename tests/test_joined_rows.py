@@ -12,6 +12,7 @@ from parcelstar.operators import measures as M
 from parcelstar.operators import quality as Q
 from parcelstar.operators.model import Star, build_dim_date
 from parcelstar.plans import jobs, kpis, reports, views
+from parcelstar.plans.versions import current_version_dir
 from parcelstar.sources.schemas import CARRIERS, CUSTOMERS, PRODUCTS, WAREHOUSES
 from parcelstar.sources.tables import RawTables, read_parquet, write_csv
 
@@ -108,9 +109,9 @@ def test_csv_input_gives_the_same_tables(spark, sf001, scratch):
 
 def test_readers_keep_the_last_complete_version(spark, star, scratch):
     jobs.build_star_schema(star, scratch)
-    before = jobs.current_star_dir(spark, scratch)
+    before = current_version_dir(spark, scratch)
     star.fact.write.parquet(f"{scratch}/versions/99999999999999999999-stopped/fact_orders")
-    assert jobs.current_star_dir(spark, scratch) == before
+    assert current_version_dir(spark, scratch) == before
     assert jobs.read_star(spark, before).fact.count() == 2
 
 
