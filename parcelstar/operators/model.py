@@ -159,6 +159,23 @@ def add_order_flags(df: DataFrame, q: float = config.HIGH_VALUE_QUANTILE) -> Dat
     })
 
 
+PRODUCT_PARTS = 32
+
+
+def with_main_product(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """``fact`` with the attributes of its main products (``products`` has
+    ``main_product_id`` and the attributes; NULLs where it is unknown).
+
+    One product can be in a third of all orders, and many orders have none.
+    Each product is listed ``PRODUCT_PARTS`` times and an order meets one of the
+    copies by its own id; orders without a product are dealt out freely.  So a
+    product's orders never gather in one task, whatever the join."""
+    order = F.xxhash64("order_id")
+    part = F.when(F.col("main_product_id").isNull(), order).otherwise(F.pmod(order, F.lit(PRODUCT_PARTS)))
+    copies = products.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PRODUCT_PARTS - 1).cast("long"))))
+    return fact.withColumn("_part", part).join(copies, ["main_product_id", "_part"], "left").drop("_part")
+
+
 def build_analytics_dataset(fact: DataFrame, dim_carrier: DataFrame, dim_warehouse: DataFrame,
                             dim_product: DataFrame) -> DataFrame:
     """The fact with carrier, warehouse and main-product attributes, order
@@ -167,9 +184,7 @@ def build_analytics_dataset(fact: DataFrame, dim_carrier: DataFrame, dim_warehou
                               F.col("region").alias("warehouse_region"), F.col("country").alias("warehouse_country"))
     prod = dim_product.select(F.col("product_id").alias("main_product_id"),
                               F.col("category").alias("main_category"), F.col("subcategory").alias("main_subcategory"))
-    df = (fact.join(F.broadcast(dim_carrier), "carrier_id", "left")
-          .join(F.broadcast(wh), "warehouse_id", "left")
-          .join(prod, "main_product_id", "left"))
+    df = with_main_product(fact, prod).join(F.broadcast(dim_carrier), "carrier_id", "left").join(F.broadcast(wh), "warehouse_id", "left")
     df = add_order_flags(df).withColumn("delay_bucket", delay_bucket("delay_days"))
     return _select_schema(df, ANALYTICS)
 

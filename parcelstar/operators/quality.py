@@ -1,13 +1,14 @@
 """Profiling, data-quality reports, contracts, constraints and quarantine.
 
-Every report is a single aggregate pass per table (``count_if`` and
+Reports count in a single aggregate pass per table (``count_if`` and
 ``count`` per column in one ``agg``), turned into rows with ``unpivot``.
-Exact distinct counts are only computed for the columns a report shows.
+Only exact distinct counts read their columns one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,24 +62,34 @@ def duplicate_summary(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequen
     return out
 
 
+def distinct_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """Exact number of distinct non-NULL values of each column.
+
+    Several distinct counts in one aggregate would send every row on once per
+    column.  Here each column is grouped alone, so a columnar table is still
+    read once in all, and values are combined before they are shuffled."""
+    counts = [df.select(F.col(_q(c)).alias("value")).distinct().agg(F.lit(c).alias("column"), F.count("value").alias("n")) for c in columns]
+    return {r["column"]: r.n for r in reduce(DataFrame.union, counts).collect()} if counts else {}
+
+
 def quality_report(before: DataFrame, after: DataFrame, dataset: str) -> DataFrame:
     """Per column of the raw table: NULLs before and after cleaning, raw
     distinct values and the rows cleaning removed.
 
     ``missing_after`` is NULL for a column the cleaned table no longer has.
-    Each side is one aggregate job yielding a single row of counters, so
-    each table is scanned once; the report is built from those counters.
+    The report is built from one row of counters a side and the distinct
+    counts of the raw columns.
     """
     cols = before.columns
     b = before.agg(F.count(F.lit(1)).alias("__rows"),
-                   *[F.count_if(F.col(_q(c)).isNull()).alias("m_" + c) for c in cols],
-                   *[F.count_distinct(F.col(_q(c))).alias("u_" + c) for c in cols]).first()
+                   *[F.count_if(F.col(_q(c)).isNull()).alias("m_" + c) for c in cols]).first()
+    distinct = distinct_counts(before, cols)
     kept = [c for c in cols if c in after.columns]
     a = after.agg(F.count(F.lit(1)).alias("__rows"),
                   *[F.count_if(F.col(_q(c)).isNull()).alias("m_" + c) for c in kept]).first()
     rows_before, rows_after = int(b["__rows"]), int(a["__rows"])
     rows = [(dataset, c, before.schema[c].dataType.simpleString(), int(b["m_" + c]),
-             int(a["m_" + c]) if c in kept else None, int(b["u_" + c])) for c in cols]
+             int(a["m_" + c]) if c in kept else None, distinct[c]) for c in cols]
     report = before.sparkSession.createDataFrame(
         rows, "dataset string, column string, dtype string, missing_before bigint, missing_after bigint, "
               "n_unique bigint")
@@ -96,7 +107,8 @@ def profile_columns(df: DataFrame, date_col: str = "order_date") -> DataFrame:
     non-NULL values, with the row count and date range on every row.
 
     A first pass counts NULLs per column (one row of counters); exact
-    distinct counts are then computed only for the columns that have NULLs."""
+    distinct counts are then computed only for the columns that have NULLs.
+    ``df`` is read column by column, so it should be a stored table."""
     cols = df.columns
     nulls = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count_if(F.col(_q(c)).isNull()).alias("n_" + c) for c in cols],
                    F.min(date_col).alias("__min_date"), F.max(date_col).alias("__max_date")).collect()[0]
@@ -105,16 +117,15 @@ def profile_columns(df: DataFrame, date_col: str = "order_date") -> DataFrame:
     if not shown:
         return spark.createDataFrame([], "column string, dtype string, n_null bigint, pct_null double, "
                                          "n_unique bigint, rows bigint, min_order_date date, max_order_date date")
-    uniq = _long_rows(df.agg(*[F.count_distinct(F.col(_q(c))).alias("u_" + c) for c in shown]), shown, "u_", "n_unique")
+    distinct = distinct_counts(df, shown)
     meta = spark.createDataFrame(
-        [(c, df.schema[c].dataType.simpleString(), int(nulls["n_" + c])) for c in shown],
-        "column string, dtype string, n_null bigint")
+        [(c, df.schema[c].dataType.simpleString(), int(nulls["n_" + c]), distinct[c]) for c in shown],
+        "column string, dtype string, n_null bigint, n_unique bigint")
     rows = int(nulls["__rows"])
-    return (meta.join(uniq, "column")
-            .select("column", "dtype", "n_null", r2(F.lit(100.0) * F.col("n_null") / F.lit(rows)).alias("pct_null"),
-                    F.col("n_unique").cast("long").alias("n_unique"), F.lit(rows).cast("long").alias("rows"),
-                    F.lit(nulls["__min_date"]).cast("date").alias("min_order_date"),
-                    F.lit(nulls["__max_date"]).cast("date").alias("max_order_date"))
+    return (meta.select("column", "dtype", "n_null", r2(F.lit(100.0) * F.col("n_null") / F.lit(rows)).alias("pct_null"),
+                        "n_unique", F.lit(rows).cast("long").alias("rows"),
+                        F.lit(nulls["__min_date"]).cast("date").alias("min_order_date"),
+                        F.lit(nulls["__max_date"]).cast("date").alias("max_order_date"))
             .orderBy("column"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from parcelstar.operators import measures as M
 from parcelstar.operators import quality as Q
 from parcelstar.operators.model import Star
-from parcelstar.plans import analysis, jobs, kpis, planning, reports, views
+from parcelstar.plans import analysis, history, jobs, kpis, planning, reports, views
 from parcelstar.session import new_run_dir
 from parcelstar.sources.tables import RawTables, table_path
 from parcelstar.streaming import intake
@@ -181,7 +181,8 @@ def kpi_by_priority(spark, source_dir):
 
 
 def kpi_by_category(spark, source_dir):
-    return kpis.kpi_by_category(_star(spark, source_dir).analytics)
+    star = _star(spark, source_dir)
+    return kpis.kpi_by_category(star.fact, star.dim_product)
 
 
 def top_worst_carriers(spark, source_dir):
@@ -514,9 +515,13 @@ def dashboard_saved_views(spark, source_dir):
 
 
 def order_version_history(spark, source_dir):
-    """The history of all exported order records (written)."""
-    return _written(spark, "order_version_history",
-                    planning.order_version_history(RawTables(spark, source_dir).order_headers))
+    """The history of all exported order records, loaded up to the end of
+    2023 first and then with the later extract."""
+    headers, dest = RawTables(spark, source_dir).order_headers, new_run_dir(spark, "order_version_history")
+    later = F.coalesce(F.col("extracted_at") >= F.lit("2024-01-01").cast("timestamp"), F.lit(False))
+    for extract in (headers.where(~later), headers.where(later)):
+        history.load_order_history(extract, dest)
+    return history.order_version_history(spark, dest)
 
 
 # --------------------------------------------------------------------------
@@ -535,7 +540,7 @@ def duplicate_summary(spark, source_dir):
 
 
 def profile_columns(spark, source_dir):
-    return Q.profile_columns(_star(spark, source_dir).store_fact().analytics)
+    return Q.profile_columns(_written(spark, "analytics", _star(spark, source_dir).store_fact().analytics))
 
 
 def describe_numeric(spark, source_dir):

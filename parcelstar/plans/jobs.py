@@ -28,6 +28,7 @@ from parcelstar.plans.kpis import KPI_TABLES, kpi_tables, top_worst_carriers
 from parcelstar.plans.versions import complete_version, current_version_dir, new_version_dir
 from parcelstar.plans.views import register_views
 from parcelstar.sources.schemas import CLEAN_ORDER_LINES, CLEAN_ORDERS, FACT_ORDERS
+from parcelstar.sources.storage import exists
 from parcelstar.sources.tables import RawTables, read_parquet, write_csv
 
 log = logging.getLogger(__name__)
@@ -39,14 +40,6 @@ def _path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("text").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace the dataset at ``path`` with ``df``."""
     w = df.write.mode("overwrite")
@@ -181,9 +174,8 @@ def export_kpis(star: Star, dest: str) -> DataFrame:
     and worst carriers."""
     spark = star.spark
     fact = star.store_fact().fact
-    materialized = Star.from_tables(
-        spark, fact_orders=fact, dim_carrier=star.dim_carrier, dim_warehouse=star.dim_warehouse,
-        analytics=build_analytics_dataset(fact, star.dim_carrier, star.dim_warehouse, star.dim_product))
+    materialized = Star.from_tables(spark, fact_orders=fact, dim_carrier=star.dim_carrier, dim_warehouse=star.dim_warehouse,
+                                    dim_product=star.dim_product)
     tables = kpi_tables(materialized)
     paths = {}
     for name in KPI_TABLES:
@@ -227,7 +219,7 @@ def run_order_analytics(spark: SparkSession, source_dir: str, dest: str, fmt: st
 
     def stage(name: str, work) -> None:
         marker = _path(dest, "_done", name)
-        if _exists(spark, marker):
+        if exists(spark, marker):
             return
         work()
         spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("overwrite").text(marker)

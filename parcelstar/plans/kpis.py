@@ -163,11 +163,25 @@ def kpi_by_priority(fact: DataFrame) -> DataFrame:
     return per.orderBy(priority_order(), "priority_level")
 
 
-def kpi_by_category(analytics: DataFrame) -> DataFrame:
+def kpi_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Per main-product category; orders without a known main product are
-    left out.  Highest late rate first."""
-    per = _group_kpis(analytics.filter(F.col("main_category").isNotNull()), "main_category")
-    return per.orderBy(F.col("late_rate_pct").desc(), "main_category")
+    left out.  Highest late rate first.
+
+    Orders are added up by product before the join, which then sees one row a
+    product, however many orders it is in."""
+    amounts, days = ("order_value", "shipping_cost"), ("lead_time_days", "delay_days")
+    sums = {c: F.sum(F.col(c).cast(MONEY)) for c in amounts} | {c: F.sum(F.col(c).cast("long")) for c in days}
+    counts = {f"n_{c}": F.count(c) for c in sums}
+    per = fact.where(F.col("main_product_id").isNotNull()).groupBy("main_product_id").agg(
+        A.orders().alias("n"), A.late().alias("late"), *(f.alias(c) for c, f in (sums | counts).items()))
+    category = dim_product.select(F.col("product_id").alias("main_product_id"), F.col("category").alias("main_category"))
+    total = lambda c: F.sum(c).cast("double")
+    mean = lambda c: F.try_divide(total(c), total(f"n_{c}"))
+    return (per.join(category, "main_product_id").where(F.col("main_category").isNotNull()).groupBy("main_category").agg(
+        F.sum("n").alias("total_orders"), r2(total("order_value")).alias("total_revenue"), r2(mean("lead_time_days")).alias("avg_lead_time"),
+        r2(mean("delay_days")).alias("avg_delay"), F.sum("late").alias("late_orders"), mean("shipping_cost").alias("avg_shipping"))
+        .withColumn("late_rate_pct", r2(pct("late_orders", "total_orders")))
+        .orderBy(F.col("late_rate_pct").desc(), "main_category"))
 
 
 def top_worst_carriers(carrier_kpis: DataFrame, n: int = 3) -> DataFrame:
@@ -200,5 +214,5 @@ def kpi_tables(star) -> dict[str, DataFrame]:
         "kpi_by_region": kpi_by_region(fact),
         "kpi_monthly_trends": kpi_monthly_trends(fact),
         "kpi_by_priority": kpi_by_priority(fact),
-        "kpi_by_category": kpi_by_category(star.analytics),
+        "kpi_by_category": kpi_by_category(fact, star.dim_product),
     }

@@ -178,21 +178,3 @@ def dashboard_saved_views(fact: DataFrame, dim_carrier: DataFrame, dim_warehouse
         F.when(pct("late_orders_count", "total_orders") > 20, "red").alias("late_orders_colour"),
         "avg_lead_time_days", "shipping_cost_ratio_pct", "selected_region", "selected_carrier", "selected_warehouse",
     ).orderBy("view")
-
-
-def order_version_history(records: DataFrame) -> DataFrame:
-    """Every exported version of every order, with the time it was valid
-    and the columns that changed.
-
-    ``records`` holds all order records exported so far, in any order and
-    with copies, so a later extract is applied by adding its rows."""
-    tracked = sorted(c for c in records.columns if c not in ("order_id", "record_no", "extracted_at"))
-    versions = records.filter(F.col("order_id").isNotNull()).dropDuplicates(["order_id", "record_no"])
-    order = Window.partitionBy("order_id").orderBy("record_no")
-    previous = F.lag(F.struct(*tracked)).over(order)
-    changed = F.array(*(F.when(F.col("before").isNotNull() & ~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in tracked))
-    return versions.withColumns({
-        "before": previous, "version": F.row_number().over(order), "valid_to": F.lead("extracted_at").over(order),
-        "is_current": F.lead("record_no").over(order).isNull(),
-    }).select("order_id", "version", "record_no", F.col("extracted_at").alias("valid_from"), "valid_to", "is_current",
-              F.array_compact(changed).alias("changed_columns"), "order_status", "actual_delivery_date", "shipping_cost")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from parcelstar.functions import aggregates as A
 from parcelstar.functions.labels import delay_bucket
 from parcelstar.functions.numeric import MONEY, pct, r2
+from parcelstar.operators.model import with_main_product
 
 VIEW_NAMES = (
     "v_kpi_global", "v_kpi_by_carrier", "v_kpi_by_warehouse", "v_kpi_by_region",
@@ -163,7 +164,7 @@ def v_order_detail(fact: DataFrame, dim_carrier: DataFrame, dim_warehouse: DataF
     Carrier, warehouse and calendar are broadcast (a few dozen rows, and one
     row per day).  Customers grow with the data, so that join is left to the
     planner, which broadcasts it only while adaptive execution measures it
-    small; products are a fixed catalogue.
+    small; main products are joined as :func:`with_main_product` tells.
     """
     wh = dim_warehouse.select(
         "warehouse_id", "warehouse_name", F.col("city").alias("warehouse_city"),
@@ -178,10 +179,10 @@ def v_order_detail(fact: DataFrame, dim_carrier: DataFrame, dim_warehouse: DataF
     act = dim_date.select(F.col("date_key").alias("actual_date_key"),
                           F.col("year_month").alias("actual_year_month"),
                           F.col("year_quarter").alias("actual_year_quarter"))
-    df = (fact.join(F.broadcast(dim_carrier), "carrier_id", "left")
+    df = (with_main_product(fact, prod)
+          .join(F.broadcast(dim_carrier), "carrier_id", "left")
           .join(F.broadcast(wh), "warehouse_id", "left")
           .join(cust, "customer_id", "left")
-          .join(prod, "main_product_id", "left")
           .join(F.broadcast(exp), "expected_date_key", "left")
           .join(F.broadcast(act), "actual_date_key", "left"))
     df = df.withColumns({

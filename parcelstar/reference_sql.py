@@ -17,7 +17,7 @@ _BASE = _ROOT / "operators" / "star_base.sql"
 
 # Tables of the base list that a query may select from directly.
 BASE_TABLES = (
-    "clean_orders", "clean_order_lines", "rollup_order_lines", "fact_orders", "analytics",
+    "clean_orders", "clean_order_lines", "rollup_order_lines", "fact_orders",
     "dim_customer", "dim_product", "dim_carrier", "dim_warehouse", "dim_date",
 )
 

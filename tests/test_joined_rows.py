@@ -6,14 +6,15 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from factrows import fact_rows
 from parcelstar.operators import measures as M
 from parcelstar.operators import quality as Q
-from parcelstar.operators.model import Star, build_dim_date
+from parcelstar.operators.model import Star, build_dim_date, with_main_product
 from parcelstar.plans import jobs, kpis, reports, views
 from parcelstar.plans.versions import current_version_dir
-from parcelstar.sources.schemas import CARRIERS, CUSTOMERS, PRODUCTS, WAREHOUSES
+from parcelstar.sources.schemas import ANALYTICS_EXTRA, CARRIERS, CUSTOMERS, PRODUCTS, WAREHOUSES
 from parcelstar.sources.tables import RawTables, read_parquet, write_csv
 
 PLACED, PROMISED, ARRIVED = dt.date(2023, 12, 20), dt.date(2023, 12, 28), dt.date(2024, 1, 5)
@@ -64,8 +65,27 @@ def test_measures_by_customer_and_product(star):
 def test_segment_and_category_reports(star):
     segments = {r.customer_segment: r.total_orders for r in reports.kpi_by_customer_segment(star.fact, star.dim_customer).collect()}
     assert segments["B2B"] == 1
-    table = jobs.build_analytics_dataset(star.fact, star.dim_carrier, star.dim_warehouse, star.dim_product)
-    assert [(r.main_category, r.total_orders) for r in kpis.kpi_by_category(table).collect()] == [("Tools", 1)]
+    assert [(r.main_category, r.total_orders, r.total_revenue) for r in kpis.kpi_by_category(star.fact, star.dim_product).collect()] == [("Tools", 1, 10.0)]
+
+
+def test_analytics_rows(star):
+    rows = {r.order_id: r for r in jobs.build_analytics_dataset(star.fact, star.dim_carrier, star.dim_warehouse, star.dim_product).collect()}
+    extra = lambda r: tuple(r[f.name] for f in ANALYTICS_EXTRA.fields)
+    assert extra(rows["O0000"]) == ("Swift", "Air", "Express", "Dock", "Lyon", None, "France", "Tools", None, 0, 0, 0, "8-14 days late")
+    assert extra(rows["O0001"]) == (*[None] * 9, 1, 0, 1, "On Time")
+
+
+def test_orders_of_a_busy_product_are_spread(spark, star):
+    busy = fact_rows(spark, [{"main_product_id": "P1" if i % 2 else None} for i in range(2000)])
+    products = star.dim_product.selectExpr("product_id AS main_product_id", "category").hint("merge")
+    joined = with_main_product(busy, products)
+    assert {(r.category, r.n) for r in joined.groupBy("category").agg(F.count("*").alias("n")).collect()} == {("Tools", 1000), (None, 1000)}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # it would join these few rows again
+    try:
+        shares = joined.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(shares) > 4 and max(r["count"] for r in shares) < 800
 
 
 def test_constraints_count_missing_attributes(star):

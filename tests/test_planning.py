@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from factrows import fact_rows
 from parcelstar.operators.quality import inject_defects
-from parcelstar.plans import planning
+from parcelstar.plans import history, planning
 from parcelstar.sources.schemas import ORDER_HEADERS
 
 DAY = dt.date(2024, 1, 1)
@@ -112,16 +112,33 @@ def _headers(spark, rows):
     return spark.createDataFrame([tuple((base | r).get(f.name) for f in ORDER_HEADERS.fields) for r in rows], ORDER_HEADERS)
 
 
-def test_version_history_is_the_same_in_any_order(spark):
+def test_version_history_is_the_same_in_any_order(spark, tmp_path):
     at = lambda h: dt.datetime(2024, 1, 1, h)
     rows = [{"order_id": "A", "record_no": 1, "extracted_at": at(1), "order_status": "Pending", "shipping_cost": None},
             {"order_id": "A", "record_no": 5, "extracted_at": at(5), "order_status": "Delivered", "shipping_cost": 2.0},
             {"order_id": "A", "record_no": 9, "extracted_at": at(9), "order_status": "Delivered", "shipping_cost": 2.0},
             {"order_id": None, "record_no": 2, "extracted_at": at(2)}]
     want = [(1, 1, at(1), at(5), False, []), (2, 5, at(5), at(9), False, ["order_status", "shipping_cost"]), (3, 9, at(9), None, True, [])]
-    for feed in (rows, rows[::-1] + rows[:2]):
-        got = planning.order_version_history(_headers(spark, feed)).orderBy("version").collect()
-        assert [tuple(r)[1:7] for r in got] == want
+    records = _headers(spark, rows)
+    versions = lambda name: [tuple(r)[1:7] for r in history.order_version_history(spark, f"{tmp_path}/{name}").orderBy("version").collect()]
+    for i, loads in enumerate(([rows], [rows[:1], rows[1:]], [rows[2:], rows[:2] + rows[2:3], rows[:1]])):
+        for load in loads:
+            history.load_order_history(_headers(spark, load), f"{tmp_path}/{i}")
+        assert versions(i) == want
+    assert history.order_versions(records).count() == 3
+
+
+def test_loads_write_only_the_orders_they_touch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "WHOLE_EVERY", 3)
+    rows = lambda ids, no: _headers(spark, [{"order_id": f"O{i}", "record_no": no * 100 + i, "carrier_id": f"C{no}"} for i in ids])
+    parts = lambda: [spark.read.parquet(str(p / "part")).count() for p in sorted((tmp_path / "versions").iterdir())]
+    for no, ids in enumerate((range(50), [1, 2], [2, 60], [3], [3])):
+        history.load_order_history(rows(ids, no), str(tmp_path))
+    # 50 orders, two touched, two touched (one has three records), then all anew, then one again.
+    assert parts() == [50, 4, 4, 55, 3]
+    table = history.order_version_history(spark, str(tmp_path))
+    assert table.count() == 56 and table.where("is_current").count() == 51
+    assert [r.version for r in table.where("order_id = 'O2'").orderBy("record_no").collect()] == [1, 2, 3]
 
 
 def test_defects_hit_records_at_their_rates(spark):
