@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from parcelstar.operators import measures as M
 from parcelstar.operators import quality as Q
 from parcelstar.operators.model import Star
-from parcelstar.plans import analysis, history, jobs, kpis, planning, reports, views
+from parcelstar.plans import analysis, history, jobs, kpis, outlook, planning, reports, views
 from parcelstar.session import new_run_dir
 from parcelstar.sources.tables import RawTables, table_path
 from parcelstar.streaming import intake
@@ -514,6 +514,41 @@ def dashboard_saved_views(spark, source_dir):
     return planning.dashboard_saved_views(s.fact, s.dim_carrier, s.dim_warehouse)
 
 
+def customer_late_streaks(spark, source_dir):
+    return planning.customer_late_streaks(_star(spark, source_dir).fact)
+
+
+def shipping_cost_by_product(spark, source_dir):
+    star = _star(spark, source_dir)
+    return planning.shipping_cost_by_product(star.clean_order_lines, star.clean_orders, star.dim_product)
+
+
+def warehouse_order_forecast(spark, source_dir):
+    """Orders per warehouse in the second half of 2024, foretold from those before."""
+    return outlook.warehouse_order_forecast(_star(spark, source_dir).store_fact().fact, cutoff="2024-07-01")
+
+
+def late_risk_scores(spark, source_dir):
+    """The risk of each order of 2024, learned from deliveries before."""
+    fact, model = _star(spark, source_dir).store_fact().fact, f"{new_run_dir(spark, 'late_risk')}/model"
+    outlook.learn_late_risk(fact, "2024-01-01", model)
+    return outlook.late_risk_scores(fact, "2024-01-01", model)
+
+
+def recommended_actions_impact(spark, source_dir):
+    star = _star(spark, source_dir).store_fact()
+    return outlook.recommended_actions_impact(star.fact, star.dim_carrier)
+
+
+def refresh_star(spark, source_dir):
+    """Publish the records extracted up to the middle of 2024, then apply the
+    later ones."""
+    raw, root = RawTables(spark, source_dir), new_run_dir(spark, "refresh_star")
+    later = F.coalesce(F.col("extracted_at") >= F.lit("2024-07-01T00:00:00Z").cast("timestamp"), F.lit(True))
+    jobs.apply_extract(raw, raw.order_headers.where(~later), f"{root}/star", f"{root}/staging-1")
+    return jobs.apply_extract(raw, raw.order_headers.where(later), f"{root}/star", f"{root}/staging-2")
+
+
 def order_version_history(spark, source_dir):
     """The history of all exported order records, loaded up to the end of
     2023 first and then with the later extract."""

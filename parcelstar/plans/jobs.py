@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from parcelstar.functions.numeric import MONEY
 from parcelstar.operators.cleaning import clean_order_lines, clean_orders, parquet_stage
 from parcelstar.operators.model import STAR_TABLES, Star, build_analytics_dataset
 from parcelstar.operators.quality import quality_report
@@ -34,6 +35,8 @@ from parcelstar.sources.tables import RawTables, read_parquet, write_csv
 log = logging.getLogger(__name__)
 
 PUBLISHED_TABLES = STAR_TABLES[:-1]
+CHANGES = {"orders_before": "long", "orders_after": "long", "added": "long", "removed": "long", "changed": "long",
+           "revenue_before": MONEY, "revenue_after": MONEY}
 
 
 def _path(root: str, *parts: str) -> str:
@@ -164,6 +167,45 @@ def publish_star(star: Star, dest: str, register: bool = True) -> DataFrame:
     return row_counts(spark, paths)
 
 
+def apply_extract(raw: RawTables, records: DataFrame, dest: str, staging_dir: str) -> DataFrame:
+    """Apply an extract of order header records to the star published under
+    ``dest``, the first one included, and report per order month what changed.
+
+    Cleaning fills gaps with figures taken over all orders, so an extract can
+    restate any order.  The records are therefore kept beside the published
+    tables, and every extract cleans and publishes all of them anew; copies, and
+    an extract that is applied twice, change nothing.  ``raw`` gives the other
+    tables."""
+    spark = raw.spark
+    kept = _path(dest, "records")
+    records.write.mode("append").parquet(kept)
+    before = read_star(spark, current_version_dir(spark, dest)).fact if exists(spark, _path(dest, "versions/*/_complete")) else None
+    everything = raw.with_table("order_headers", spark.read.parquet(kept))
+    publish_star(Star(spark, everything, staging_dir).store_fact(), dest, register=False)
+    after = read_star(spark, current_version_dir(spark, dest)).fact
+    return changes_by_month(after.limit(0) if before is None else before, after)
+
+
+def changes_by_month(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Orders and revenue per order month in two states of the fact, and how
+    many orders the month gained, lost and kept with other values.  An order
+    that moves to another month leaves one and enters the other."""
+    row = lambda df, name: df.select("order_id", F.struct(*FACT_ORDERS.names).alias(name))
+    both = row(before, "b").join(row(after, "a"), "order_id", "full")
+    same_month = F.coalesce(F.col("a.order_year_month") == F.col("b.order_year_month"), F.lit(False))
+    changed = same_month & ~F.col("a").eqNullSafe(F.col("b"))
+    money = lambda c: F.col(c).cast(MONEY)
+    side = lambda name, **counts: F.when(F.col(name).isNotNull(), F.struct(
+        F.col(f"{name}.order_year_month").alias("order_year_month"),
+        *(F.coalesce(counts.get(c, F.lit(0)).cast(kind), F.lit(0).cast(kind)).alias(c) for c, kind in CHANGES.items())))
+    sides = F.explode(F.array_compact(F.array(
+        side("b", orders_before=F.lit(1), removed=~same_month, revenue_before=money("b.order_value")),
+        side("a", orders_after=F.lit(1), added=~same_month, changed=changed, revenue_after=money("a.order_value")))))
+    sums = both.select(sides.alias("s")).select("s.*").groupBy("order_year_month").agg(*(F.sum(c).alias(c) for c in CHANGES))
+    return sums.select("order_year_month", *(F.col(c).cast("double" if c.startswith("revenue") else "long").alias(c) for c in CHANGES)).orderBy(
+        "order_year_month")
+
+
 # --------------------------------------------------------------------------
 # KPI export
 # --------------------------------------------------------------------------

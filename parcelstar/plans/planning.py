@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelstar.functions import aggregates as A
-from parcelstar.functions.numeric import pct, pct_or_zero, r2
-from parcelstar.operators.measures import measure
+from parcelstar.functions.numeric import MONEY, pct, pct_or_zero, r2
+from parcelstar.operators.measures import measure, selected_value
+from parcelstar.operators.model import with_main_product
 
 ALL_REGIONS = "All Regions"
 
@@ -164,12 +165,11 @@ def dashboard_saved_views(fact: DataFrame, dim_carrier: DataFrame, dim_warehouse
     rows = (fact.join(F.broadcast(dim_carrier.select("carrier_id", "carrier_name")), "carrier_id", "left")
             .join(F.broadcast(dim_warehouse.select("warehouse_id", "warehouse_name")), "warehouse_id", "left")
             .withColumn("view", F.explode(names)))
-    only = lambda c, otherwise: F.when(F.min(c) == F.max(c), F.min(c)).otherwise(F.lit(otherwise))
     cards = rows.groupBy("view").agg(
         *map(measure, ("total_orders", "total_revenue", "on_time_rate_pct", "late_orders_count", "avg_lead_time_days",
                        "shipping_cost_ratio_pct")),
-        only("region", ALL_REGIONS).alias("selected_region"), only("carrier_name", "All Carriers").alias("selected_carrier"),
-        only("warehouse_name", "All Warehouses").alias("selected_warehouse"))
+        selected_value("region", ALL_REGIONS).alias("selected_region"), selected_value("carrier_name", "All Carriers").alias("selected_carrier"),
+        selected_value("warehouse_name", "All Warehouses").alias("selected_warehouse"))
     on_time = F.col("on_time_rate_pct")
     return cards.select(
         "view", "total_orders", "total_revenue", "on_time_rate_pct",
@@ -178,3 +178,53 @@ def dashboard_saved_views(fact: DataFrame, dim_carrier: DataFrame, dim_warehouse
         F.when(pct("late_orders_count", "total_orders") > 20, "red").alias("late_orders_colour"),
         "avg_lead_time_days", "shipping_cost_ratio_pct", "selected_region", "selected_carrier", "selected_warehouse",
     ).orderBy("view")
+
+
+def customer_late_streaks(fact: DataFrame) -> DataFrame:
+    """Late deliveries per customer, in all and in a row, so that accounts at
+    risk of leaving get a call.
+
+    A customer with very many orders never stands in one task with all of them:
+    each day is summed up alone, by how many orders are late at its start, at
+    its end and in a row, and the days are then joined in order."""
+    day = ["customer_id", "order_date"]
+    so_far = Window.partitionBy(*day).orderBy("order_id").rowsBetween(Window.unboundedPreceding, 0)
+    runs = (fact.withColumn("run", F.sum(1 - F.col("is_late")).over(so_far))  # late orders follow the on-time one that starts their run
+            .groupBy(*day, "run").agg(F.sum("is_late").alias("late"), F.count("*").alias("n"), F.sum(F.col("order_value").cast(MONEY)).alias("value"),
+                                      F.sum(F.when(F.col("is_late") == 1, F.col("order_value").cast(MONEY))).alias("late_value")))
+    days = runs.groupBy(*day).agg(
+        F.sum("n").alias("n"), F.sum("late").alias("late"), F.sum("value").alias("value"), F.sum("late_value").alias("late_value"),
+        F.coalesce(F.sum(F.when(F.col("run") == 0, F.col("late"))), F.lit(0)).alias("first"), F.max("late").alias("longest"),
+        F.max_by("late", "run").alias("last"), (F.max("run") > 0).alias("broken"))
+    per = days.groupBy("customer_id").agg(
+        F.sum("n").alias("total_orders"), F.sum("late").alias("late_orders"), F.coalesce(F.sum("value").cast("double"), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(F.sum("late_value").cast("double"), F.lit(0.0)).alias("late_revenue"), F.max("order_date").alias("last_order_date"),
+        F.array_sort(F.collect_list(F.struct("order_date", "first", "longest", "last", "broken"))).alias("days"))  # a struct a day at most
+
+    def follow(done: Column, d: Column) -> Column:
+        joined = done["current"] + d["first"]
+        return F.struct(F.when(d["broken"], d["last"]).otherwise(joined).alias("current"),
+                        F.greatest(done["longest"], joined, d["longest"]).alias("longest"))
+
+    none = F.lit(0).cast("long")
+    streak = F.aggregate("days", F.struct(none.alias("current"), none.alias("longest")), follow)
+    return per.withColumn("streak", streak).select(
+        "customer_id", "total_orders", "late_orders", "total_revenue", "late_revenue", "last_order_date",
+        F.col("streak.longest").alias("longest_late_streak"), F.col("streak.current").alias("current_late_streak")).orderBy("customer_id")
+
+
+def shipping_cost_by_product(lines: DataFrame, fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """What the transport of each product costs: every order's shipping cost is
+    charged to its lines by weight, or evenly if none weighs anything."""
+    products = dim_product.select(F.col("product_id").alias("main_product_id"), "category",
+                                  F.when(F.col("weight") > 0, F.col("weight")).alias("weight"))
+    weighed = with_main_product(lines.withColumnRenamed("product_id", "main_product_id"), products).withColumn(
+        "kg", F.col("quantity") * F.coalesce("weight", F.lit(0.0)))
+    order = Window.partitionBy("order_id")
+    share = F.coalesce(F.try_divide("kg", F.sum("kg").over(order)), F.lit(1.0) / F.count("*").over(order))
+    parts = weighed.withColumn("share", share).join(fact.select("order_id", F.col("shipping_cost").alias("cost")), "order_id")
+    return (parts.groupBy(F.col("main_product_id").alias("product_id")).agg(
+        F.max("category").alias("category"), F.sum("quantity").alias("total_quantity"), F.sum("kg").alias("shipped_weight_kg"),
+        F.sum(F.col("line_total").cast(MONEY)).cast("double").alias("line_revenue"),
+        F.coalesce(F.sum(F.col("cost") * F.col("share")), F.lit(0.0)).alias("shipping_cost"))
+        .withColumn("shipping_ratio_pct", pct("shipping_cost", "line_revenue")).orderBy("product_id"))

@@ -127,6 +127,10 @@ class RawTables:
             self._cache[name] = df
         return self._cache[name]
 
+    def with_table(self, name: str, rows: DataFrame) -> RawTables:
+        """The same inputs with ``rows`` for one of them."""
+        return RawTables(self.spark, self.source_dir, self.fmt, {**self._cache, name: conform(rows, RAW_SCHEMAS[name])})
+
     @property
     def order_headers(self) -> DataFrame:
         return self.table("order_headers")

@@ -3,13 +3,18 @@ gives the same datasets, and the published fact is pruned by month."""
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 
+from pyspark.sql import functions as F
+
+from factrows import fact_rows
 from parcelstar.operators import measures as M
 from parcelstar.operators.model import Star
 from parcelstar.plans import jobs, kpis
 from parcelstar.plans.versions import current_version_dir
 from parcelstar.sources.schemas import RAW_SCHEMAS
+from parcelstar.sources.tables import RawTables
 
 
 def _counts(df):
@@ -80,3 +85,27 @@ def test_a_changed_source_runs_again(spark, scratch):
     assert jobs._source_mark(spark, f"{scratch}/in") == before
     table.write.mode("append").parquet(f"{scratch}/in/orders.parquet")
     assert jobs._source_mark(spark, f"{scratch}/in") != before
+
+
+def test_a_later_extract_restates_the_published_star(spark, sf001, scratch):
+    raw = RawTables(spark, sf001)
+    early = F.col("extracted_at") < "2024-07-01"
+    steps = [raw.order_headers.where(early), raw.order_headers.where(~early), raw.order_headers.where(~early)]
+    reports = [jobs.apply_extract(raw, records, f"{scratch}/star", f"{scratch}/staging-{i}").collect() for i, records in enumerate(steps)]
+    published = jobs.read_star(spark, current_version_dir(spark, f"{scratch}/star")).fact
+    want = Star.from_source(spark, sf001).fact
+    assert published.count() == want.count() and published.exceptAll(want).isEmpty()
+    first, second, third = reports
+    for r in second:
+        assert r.orders_after == r.orders_before + r.added - r.removed
+    assert sum(r.orders_before for r in first) == 0 < sum(r.added for r in second)
+    assert sum(r.orders_after for r in second) == want.count()
+    assert sum(r.added + r.removed + r.changed for r in third) == 0
+
+
+def test_changes_by_month(spark):
+    day = lambda m: dt.date(2024, m, 5)
+    old = fact_rows(spark, [{"order_date": day(1)}, {"order_date": day(1), "region": "Asia"}, {"order_date": day(1)}, {"order_date": day(2)}])
+    new = fact_rows(spark, [{"order_date": day(1)}, {"order_date": day(1)}, {"order_date": day(3), "order_value": None}])
+    assert [tuple(r) for r in jobs.changes_by_month(old, new).collect()] == [
+        ("2024-01", 3, 2, 0, 1, 1, 30.0, 20.0), ("2024-02", 1, 0, 0, 1, 0, 10.0, 0.0), ("2024-03", 0, 1, 1, 0, 0, 0.0, 0.0)]
