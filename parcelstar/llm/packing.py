@@ -28,7 +28,9 @@ FULL_SHARE = 0.99
 FAN_IN = 16
 ITEMS_AT_ONCE = 400_000
 PASSED_ON = 1024
+# A worker keeps the ids of so many words, and of so many bytes of words and ids.
 CACHED_WORDS = 2_000_000
+CACHED_BYTES = 1 << 27
 
 
 class WordIds(dict):
@@ -42,6 +44,7 @@ class WordIds(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.held_bytes = 0
         self.tokenizer = Tokenizer.from_file(path)
         self.plain = self._takes_words_lower_cased()
 
@@ -52,8 +55,9 @@ class WordIds(dict):
         return all(self.tokenizer.encode(w, add_special_tokens=False).ids == direct for w in (word, word.upper()))
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= CACHED_WORDS or self.held_bytes > CACHED_BYTES:
             self.clear()
+            self.held_bytes = 0
         lower = word.lower()
         simple = self.LETTERS.fullmatch(lower) if self.plain else None
         if simple and simple[2]:
@@ -65,6 +69,7 @@ class WordIds(dict):
         else:
             ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
+        self.held_bytes += len(word) + len(ids)
         return ids
 
     def of_text(self, text: bytes) -> bytes:
