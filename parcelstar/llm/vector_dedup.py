@@ -209,8 +209,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         found = visits if found is None else found.unionByName(visits)
     if found is None:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    cells = found.where("visit = -1").groupBy("label", "bytes", "cell").agg(
-        F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    # Written first, so that Spark knows its size: a small list goes to the vectors, which then move only once.
+    cells = staged(found.where("visit = -1").groupBy("label", "bytes", "cell").agg(
+        F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")), "vector-cells")
     own_block = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     placed = found.join(cells, ["label", "bytes", "cell"]).withColumn("listed", F.col("visit") == -1).withColumn(
