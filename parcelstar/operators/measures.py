@@ -329,17 +329,19 @@ def orders_mom_growth(fact: DataFrame) -> DataFrame:
             .select("year_month", "total_orders", "previous_orders", "mom_growth_pct").orderBy("year_month"))
 
 
-def revenue_yoy_growth(fact: DataFrame) -> DataFrame:
-    """Revenue per calendar month and growth against the same month a year
-    earlier (0 when that month has no revenue or precedes the data)."""
+def revenue_yoy_growth(fact: DataFrame, grain: str = "month") -> DataFrame:
+    """Revenue per calendar month, or per ``year``, and growth against the
+    same one a year earlier (0 when that has no revenue or precedes the data)."""
     s = monthly_series(fact, _revenue=F.sum(F.col("order_value").cast(MONEY)))
-    prev = F.coalesce(F.sum("_revenue").over(_calendar(-12, -12)), F.lit(0).cast(MONEY))
-    s = s.withColumn("_prev", prev)
+    name, year_before = "year_month", _calendar(-12, -12)
+    if grain == "year":
+        s = s.groupBy("year").agg(F.sum("_revenue").alias("_revenue"))
+        name, year_before = "year", Window.orderBy("year").rangeBetween(-1, -1)
+    s = s.withColumn("_prev", F.coalesce(F.sum("_revenue").over(year_before), F.lit(0).cast(MONEY)))
     growth = pct_or_zero(F.col("_revenue") - F.col("_prev"), F.col("_prev"))
-    return (s.select("year_month", F.col("_revenue").cast("double").alias("total_revenue"),
-                     F.col("_prev").cast("double").alias("previous_year_revenue"),
-                     growth.alias("yoy_growth_pct"))
-            .orderBy("year_month"))
+    return (s.select(name, F.col("_revenue").cast("double").alias("total_revenue"),
+                     F.col("_prev").cast("double").alias("previous_year_revenue"), growth.alias("yoy_growth_pct"))
+            .orderBy(name))
 
 
 def year_to_date(fact: DataFrame) -> DataFrame:

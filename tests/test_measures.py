@@ -50,6 +50,9 @@ def test_yoy_growth(spark):
     out = {r.year_month: r for r in M.revenue_yoy_growth(f).collect()}
     assert out["2023-03"].previous_year_revenue == 20.0 and out["2023-03"].yoy_growth_pct == pytest.approx(50.0)
     assert out["2022-03"].yoy_growth_pct == 0.0
+    years = [tuple(r) for r in M.revenue_yoy_growth(f, grain="year").collect()]
+    assert [y for y, *_ in years] == [2022, 2023] and years[1][2] == years[0][1]
+    assert years[1][3] == pytest.approx(100 * (years[1][1] / years[0][1] - 1))
 
 
 def test_rolling_mean_of_rounded_rates_skips_empty_months(spark):
