@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from parcelstar.llm.graph import components
-from parcelstar.llm.line_dedup import dedup_lines
+from parcelstar.llm.line_dedup import _ranged, dedup_lines
 from parcelstar.llm.simhash import close_links, fingerprint, near_duplicates
 
 
@@ -98,6 +98,22 @@ def test_lines_match_a_plain_pass(spark):
     assert got == _plain_lines(rows)
 
 
+def test_frequent_lines_are_split_over_ranges(spark, monkeypatch):
+    monkeypatch.setattr("parcelstar.llm.line_dedup.ROWS_PER_SPLIT", 10)
+    rows = [(i, "\n".join(["a line in every document", f"a line in every {i % 9}th document"] * (i % 3 + 1)
+                          + ["a line in two documents only"] * 20 * (i < 2))) for i in range(90)]
+    docs = spark.createDataFrame(rows + [(None, rows[0][1])], "doc_id long, text string")
+    got = {r.document.doc_id: (r.document.text, r.n_lines, r.n_dropped) for r in dedup_lines(docs).collect()}
+    got.pop(None)
+    assert got == _plain_lines(rows)
+
+
+def test_lines_move_by_range_alone(spark):
+    lines = spark.range(1000).selectExpr("id", "id AS text_hash", "0 AS line", "id % 7 AS h1", "id % 7 AS h2")
+    plan = _ranged(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning") == 1 and "hashpartitioning" not in plan
+
+
 def test_lines_of_odd_tables(spark):
     line = "the same line in every row"
     rows = [(None, line), (1, line), (1, line), (2, line), (3, line + "\n" + line)]
