@@ -22,9 +22,10 @@ from parcelstar.llm.staging import staged
 MIN_COSINE = 0.93
 TARGET_RECALL = 0.97
 SAMPLE_ROWS = 20_000
-ROWS_PER_CELL = 64
+ROWS_PER_CELL = 1024
 MAX_CODEWORDS = 1024
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 8192
+COMPARED_ROWS = 512
 
 
 class MultiIndex:
@@ -69,9 +70,8 @@ def build_index(sample: np.ndarray, total: int, min_cosine: float = MIN_COSINE,
     """Codebooks fitted to unit vectors of a sample, for ``total`` vectors.
 
     The number of visits is measured: sample vectors are turned away by the
-    threshold angle in random directions, and ``recall`` of the turned ones
-    must lie in a visited cell.  A pair is found from either end, so fewer
-    pairs are missed than single searches."""
+    threshold angle in random directions, and for ``recall`` of these pairs
+    one of the two must visit the other's cell."""
     rng = np.random.default_rng(seed)
     size = int(np.clip(np.ceil((total / ROWS_PER_CELL) ** 0.5), 1, min(MAX_CODEWORDS, len(sample))))
     books = [_codebook(half, size, rng) for half in np.split(sample, [sample.shape[1] // 2], axis=1)]
@@ -79,11 +79,13 @@ def build_index(sample: np.ndarray, total: int, min_cosine: float = MIN_COSINE,
     away = rng.normal(size=some.shape)
     away -= (away * some).sum(axis=1, keepdims=True) * some
     away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
-    home = MultiIndex(books).cells(min_cosine * some + (1 - min_cosine ** 2) ** 0.5 * away)
+    away = min_cosine * some + (1 - min_cosine ** 2) ** 0.5 * away
+    ends = [(some, MultiIndex(books).cells(away)), (away, MultiIndex(books).cells(some))]
     visits, found, at = 1, 0.0, np.zeros(1, np.int64)
     while found < recall and visits < size * size:
         visits = min(2 * visits, size * size)
-        at = np.argmax(np.column_stack([MultiIndex(books, visits).cells(some) == home, np.ones(len(some), bool)]), axis=1)
+        met = [MultiIndex(books, visits).cells(units) == home for units, home in ends]
+        at = np.argmax(np.column_stack([met[0] | met[1], np.ones(len(some), bool)]), axis=1)
         found = float((at < visits).mean())
     return MultiIndex(books, int(np.quantile(at, min(recall, found), method="higher")) + 1)
 
@@ -96,7 +98,8 @@ def _matrix(column: pa.Array, dtype: str) -> np.ndarray:
 
 
 def _comparable(vectors: DataFrame, id_col: str, vector_col: str, label_col: str, dtype: str) -> DataFrame:
-    """``(id, label, vector)`` with the vector's bytes, NULL if it can't link."""
+    """``(id, label, vector, h1, h2)`` with the vector's bytes, NULL if it can't
+    link, and two hashes that stand for them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             packed = []
@@ -108,12 +111,13 @@ def _comparable(vectors: DataFrame, id_col: str, vector_col: str, label_col: str
     vector = F.when(F.col(label_col).isNotNull(), F.col(vector_col))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"),
                           vector.alias("vector"))
-    return rows.mapInArrow(run, "id long, label string, vector binary")
+    return rows.mapInArrow(run, "id long, label string, vector binary").withColumns({
+        "h1": F.xxhash64("vector"), "h2": F.xxhash64(F.lit(1), "vector")})
 
 
 def _visits(classes: DataFrame, index: MultiIndex, dtype: str) -> DataFrame:
-    """A row for each class in its own cell (``visit`` -1) and for each cell
-    it visits; all carry the cells the class visits, its own first."""
+    """A row for each cell that a class visits, its own first (``visit`` 0);
+    all carry the whole list."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if b.num_rows:
@@ -122,12 +126,12 @@ def _visits(classes: DataFrame, index: MultiIndex, dtype: str) -> DataFrame:
 
     found = classes.select("id", "label", "vector", "copies").mapInArrow(
         run, "id long, label string, vector binary, copies long, cells array<int>")
-    return found.select("*", F.posexplode(F.concat(F.slice("cells", 1, 1), "cells")).alias("visit", "cell")).withColumn(
-        "visit", F.col("visit") - 1)
+    return found.select("*", F.posexplode("cells").alias("visit", "cell"))
 
 
 def _links(placed: DataFrame, min_cosine: float, dtype: str) -> DataFrame:
-    """Compare visitors with the listed vectors of each block.
+    """Compare the listed vectors of each block with each other and with
+    the block's visitors.
 
     Gives ``(a, b, n)``: links enough to connect what is linked (``n``
     NULL), and numbers of linked vectors to add up for ``a`` (``b`` NULL)."""
@@ -159,23 +163,31 @@ def _links(placed: DataFrame, min_cosine: float, dtype: str) -> DataFrame:
             pa.concat_arrays([pa.array(b), none(int(some.sum()))]),
             pa.concat_arrays([none(len(b)), pa.array(total[some])])], ["a", "b", "n"])
 
+    def against(listed: list[pa.RecordBatch], visitors: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units = _matrix(listed[0].column("vector"), dtype)
+        for part in visitors:
+            for at in range(0, part.num_rows, COMPARED_ROWS):
+                yield from compared(listed[0], units, part.slice(at, COMPARED_ROWS))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, listed, units = None, [], None
+        block, listed, whole = None, [], False  # whole: all listed vectors of the block have come
         for b in batches:
             keys = list(zip(*(b.column(c).to_pylist() for c in ("label", "bytes", "cell", "block", "listed"))))
             edges = [0, *(i for i in range(1, len(keys)) if keys[i] != keys[i - 1]), len(keys)]
             for start, end in zip(edges, edges[1:]) if keys else ():
-                part = b.slice(start, end - start)
-                if keys[start][:4] != block:
-                    block, listed, units = keys[start][:4], [], None
+                part, new = b.slice(start, end - start), keys[start][:4] != block
+                if listed and not whole and (new or not keys[start][4]):
+                    listed, whole = [pa.concat_batches(listed)], True
+                    yield from against(listed, listed)
+                if new:
+                    block, listed, whole = keys[start][:4], [], False
                 if keys[start][4]:
                     listed.append(part)
                 elif listed:
-                    if units is None:
-                        listed = [pa.concat_batches(listed)]
-                        units = _matrix(listed[0].column("vector"), dtype)
-                    for at in range(0, part.num_rows, BLOCK_ROWS):
-                        yield from compared(listed[0], units, part.slice(at, BLOCK_ROWS))
+                    yield from against(listed, [part])
+        if listed and not whole:
+            listed = [pa.concat_batches(listed)]
+            yield from against(listed, listed)
 
     keys = ["label", "bytes", "cell", "block"]
     return placed.repartition(*keys).sortWithinPartitions(*keys, F.desc("listed")).mapInArrow(run, "a long, b long, n long")
@@ -195,8 +207,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     out in blocks, so no task holds it whole."""
     dtype = "<f4" if vectors.schema[vector_col].dataType.elementType.simpleString() == "float" else "<f8"
     rows = staged(_comparable(vectors, id_col, vector_col, label_col, dtype), "vectors")
-    classes = staged(rows.where("vector IS NOT NULL").groupBy("label", "vector").agg(
-        F.min("id").alias("class_id"), F.count("*").alias("copies")), "vector-classes")
+    classes = staged(rows.where("vector IS NOT NULL").groupBy("label", "h1", "h2").agg(
+        F.first("vector").alias("vector"), F.min("id").alias("class_id"), F.count("*").alias("copies")), "vector-classes")
     named = classes.withColumn("bytes", F.octet_length("vector"))
     found = None
     for r in named.groupBy("bytes").count().orderBy("bytes").collect():  # one row a vector length
@@ -210,19 +222,20 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     if found is None:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     # Written first, so that Spark knows its size: a small list goes to the vectors, which then move only once.
-    cells = staged(found.where("visit = -1").groupBy("label", "bytes", "cell").agg(
+    cells = staged(found.where("visit = 0").groupBy("label", "bytes", "cell").agg(
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")), "vector-cells")
-    own_block = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    placed = found.join(cells, ["label", "bytes", "cell"]).withColumn("listed", F.col("visit") == -1).withColumn(
-        "block", F.explode(F.when(F.col("listed"), own_block).otherwise(every_block)))
+    own_block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    placed = found.join(cells, ["label", "bytes", "cell"]).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn(
+        "listed", (F.col("visit") == 0) & (F.col("block") == own_block))
     links = staged(_links(placed.select("label", "bytes", "cell", "block", "listed", "id", "vector", "copies", "cells"),
                           min_cosine, dtype), "vector-links")
     grouped = components(links.where("b IS NOT NULL").select("a", "b"))
     counts = links.where("b IS NULL").groupBy(F.col("a").alias("class_id")).agg(F.sum("n").alias("others"))
     known = classes.join(counts, "class_id", "left").join(grouped, F.col("class_id") == F.col("node"), "left").select(
-        "label", "vector", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
+        "label", "h1", "h2", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
         F.coalesce("component", "class_id").alias("component_id"))
-    return rows.join(known, ["label", "vector"], "left").select(
+    linked = F.when(F.col("vector").isNotNull(), F.col("h1")).alias("h1")
+    return rows.select("id", "label", linked, "h2").join(known, ["label", "h1", "h2"], "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"))
