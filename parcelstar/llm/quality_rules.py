@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parcelstar.llm.blocks import LINE_END, blocks
 from parcelstar.llm.staging import staged
 
 MIN_WORDS = 50
@@ -43,6 +44,8 @@ COMMON_WORDS = (
 COMMON = {w.encode(): i for i, w in enumerate(dict.fromkeys(COMMON_WORDS))}
 SYMBOLS = b"#*$%&|<>"
 WHITE = b" \t\n\x0b\x0c\r"
+# Any large odd numbers, to make one hash of three.
+WINDOW_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 CLASSES = ("lower", "upper", "other in words", "white", "stop", "mark", "symbol")
 
 
@@ -61,26 +64,40 @@ def _class_of() -> np.ndarray:
     return table
 
 
+def _hashes(parts: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(hash, parts), np.int64).view(np.uint64)
+
+
 def measure(text: bytes) -> tuple:
     """Counts of one UTF-8 text: words, characters in words, symbols, lines
     equal to an earlier one, words in repeated three-word windows, and the
-    histograms of character classes and common words, all other words last."""
-    codes = np.frombuffer(text.decode().encode("utf-32-le"), np.uint32)
-    ascii_counts = np.bincount(codes[codes < 128], minlength=128)
-    words = text.split()
-    lines = [x for x in text.split(b"\n") if x.strip()]
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
+    histograms of character classes and common words, all other words last.
+
+    Long texts are read in blocks; of their words and lines, only 64-bit
+    hashes stay in memory."""
+    classes, common = np.zeros(len(CLASSES), np.int64), np.zeros(len(COMMON) + 1, np.int64)
+    n_white = n_symbols = n_chars = 0
+    hashes = []
+    for block in blocks(text):
+        codes = np.frombuffer(block.decode().encode("utf-32-le"), np.uint32)
+        ascii_counts = np.bincount(codes[codes < 128], minlength=128)
+        n_chars += len(codes)
+        n_white += int(ascii_counts[list(WHITE)].sum())
+        n_symbols += int(ascii_counts[list(SYMBOLS)].sum())
+        classes += np.bincount(_class_of()[np.minimum(codes, 0xFFFF)], minlength=len(CLASSES))
+        hashes.append(_hashes(block.split()))
+        for word, n in Counter(block.lower().split()).items():
+            common[COMMON.get(word, -1)] += n
+    words = np.concatenate(hashes)
+    lines = np.concatenate([_hashes(x for x in block.split(b"\n") if x.strip()) for block in blocks(text, LINE_END)])
+    windows = words[:-2] * WINDOW_FACTORS[0] + words[1:-1] * WINDOW_FACTORS[1] + words[2:]
+    order = np.argsort(windows)
+    same = np.flatnonzero(windows[order[1:]] == windows[order[:-1]])
     covered = np.zeros(len(words), bool)
-    if len(counts) < len(windows):
-        at = np.flatnonzero(np.fromiter((counts[w] > 1 for w in windows), bool, len(windows)))
-        covered[np.concatenate([at, at + 1, at + 2])] = True
-    classes = np.bincount(_class_of()[np.minimum(codes, 0xFFFF)], minlength=len(CLASSES))
-    common = np.zeros(len(COMMON) + 1, np.int64)
-    for word, n in Counter(text.lower().split()).items():
-        common[COMMON.get(word, -1)] += n
-    return (len(words), len(codes) - int(ascii_counts[list(WHITE)].sum()), int(ascii_counts[list(SYMBOLS)].sum()),
-            len(lines) - len(set(lines)), int(covered.sum()), classes, common)
+    for at in (order[same], order[same + 1]):
+        for i in range(3):
+            covered[at + i] = True
+    return (len(words), n_chars - n_white, n_symbols, len(lines) - len(np.unique(lines)), int(covered.sum()), classes, common)
 
 
 def _measures(docs: DataFrame, subject: Column, text_col: str, lang_col: str) -> DataFrame:

@@ -9,7 +9,7 @@ meets in a bucket keyed by those blocks, where the distance is verified.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations, repeat
 
 import numpy as np
@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelstar.llm.blocks import blocks
 from parcelstar.llm.graph import components
 from parcelstar.llm.staging import staged
 
@@ -28,15 +29,25 @@ MAX_BITS = 2
 
 def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
     """SimHash of one UTF-8 text over its ``words``-word shingles, repeats
-    included, A-Z lower-cased; 0 for a text without words."""
-    parts = (text or b"").lower().split()  # bytes: only ASCII letters and ASCII white space count
-    if not parts:
-        return 0
-    shingles = map(b" ".join, zip(*(parts[i:] for i in range(words)))) if len(parts) >= words else [b" ".join(parts)]
+    included, A-Z lower-cased; 0 for a text without words.  Long texts are read
+    in blocks."""
+    ones, total, open_words = np.zeros(64, np.int64), 0, []
+    for block in blocks((text or b"").lower()):  # bytes: only ASCII letters and ASCII white space count
+        parts = open_words + block.split()
+        if len(parts) >= words:
+            n_ones, n = _bit_counts(map(b" ".join, zip(*(parts[i:] for i in range(words)))))
+            ones, total = ones + n_ones, total + n
+        open_words = parts[max(0, len(parts) - words + 1):]
+    if not total and open_words:
+        ones, total = _bit_counts([b" ".join(open_words)])
+    return int(np.packbits(ones * 2 > total, bitorder="little").view(np.uint64)[0])
+
+
+def _bit_counts(shingles: Iterable[bytes]) -> tuple[np.ndarray, int]:
+    """How many of the hashes have each bit set, and how many hashes there are."""
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(42)), np.uint64)
     bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    most = bits.sum(axis=0, dtype=np.int64) * 2 > len(hashes)
-    return int(np.packbits(most, bitorder="little").view(np.uint64)[0])
+    return bits.sum(axis=0, dtype=np.int64), len(hashes)
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -57,8 +68,8 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def _masks(max_bits: int) -> np.ndarray:
     """The bits of every set of blocks that ``max_bits`` flips can leave alone."""
     width = 64 // BLOCKS
-    blocks = [((1 << width) - 1) << (width * i) for i in range(BLOCKS)]
-    return np.array([sum(c) for c in combinations(blocks, BLOCKS - max_bits)], np.uint64).view(np.int64)
+    single = [((1 << width) - 1) << (width * i) for i in range(BLOCKS)]
+    return np.array([sum(c) for c in combinations(single, BLOCKS - max_bits)], np.uint64).view(np.int64)
 
 
 def _grow(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, np.ndarray]]:

@@ -9,6 +9,7 @@ import xxhash
 
 from parcelstar.llm.graph import components
 from parcelstar.llm.line_dedup import _ranged, dedup_lines
+from parcelstar.llm.quality_rules import measure
 from parcelstar.llm.simhash import close_links, fingerprint, near_duplicates
 
 
@@ -48,6 +49,23 @@ def test_fingerprints(spark):
     assert row % 2**64 == fingerprint(b"one two")
 
 
+def test_long_texts_are_read_in_blocks(monkeypatch):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choice(["a", "É", "three", "x" * 30, "\n"]) for _ in range(n)) for n in (1, 2, 3, 50, 400)]
+    whole = [(fingerprint(t.encode()), [str(x) for x in measure(t.encode())]) for t in texts]
+    monkeypatch.setattr("parcelstar.llm.blocks.BLOCK_BYTES", 7)
+    assert [(fingerprint(t.encode()), [str(x) for x in measure(t.encode())]) for t in texts] == whole
+    assert [f for f, _ in whole] == [_plain_fingerprint(t) for t in texts]
+
+
+def test_texts_of_fifty_megabytes():
+    words = b"".join(b"%07d" % i + (b" " if i % 9 else b"\n") for i in range(1_000_000)) * 6
+    assert measure(words)[:2] == (6_000_000, 42_000_000) and fingerprint(words)
+    unbroken = b"x" * (50 << 20)
+    assert measure(unbroken)[:5] == (1, 50 << 20, 0, 0, 0)
+    assert fingerprint(unbroken) == xxhash.xxh64_intdigest(unbroken, seed=42)
+
+
 def test_close_fingerprints_link_like_all_pairs(spark):
     rng = random.Random(5)
     prints = set()
