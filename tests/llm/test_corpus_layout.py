@@ -12,7 +12,6 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from parcelstar.llm import packing
 from parcelstar.llm.mixing import mix_sources, source_targets, word_count
 from parcelstar.llm.packing import best_fit, pack_documents, pack_sequences
 from parcelstar.llm.sharding import assign_shards, cut_points
@@ -143,9 +142,8 @@ def test_pieces_that_never_fit_together(spark):
     assert len(rows) == 3000 and len({r.sequence_id for r in rows}) == 3000 and {r.offset for r in rows} == {0}
 
 
-def test_pieces_ordered_by_length_fill_sequences(spark, monkeypatch):
-    monkeypatch.setattr(packing, "ITEMS_AT_ONCE", 3000)  # so that a small table takes several batches
+def test_pieces_ordered_by_length_fill_sequences(spark):
     ordered = spark.range(60_000, numPartitions=1).selectExpr("id", "if(id < 30000, 2500L, 1500L) AS length")
-    rows = pack_sequences(ordered, 4000)
+    rows = pack_sequences(ordered, 4000, items_at_once=3000)
     assert rows.count() == 60_000
     assert rows.select("sequence_id").distinct().count() <= 30_300
