@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from itertools import count
@@ -33,6 +34,10 @@ CACHED_WORDS = 2_000_000
 CACHED_BYTES = 1 << 27
 
 
+def _packed_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """Token ids, as little-endian 32-bit numbers, of a piece of text
     between ASCII white space; new ones are tokenized when first asked for.
@@ -40,7 +45,11 @@ class WordIds(dict):
     Suits tokenizers that drop white space and never join across it, where
     a text's ids are those of its words in a row."""
 
-    LETTERS = re.compile(rb"([a-z]+)([.,]?)")
+    # Letters of Latin-1 in lower case, then marks other than the apostrophe.
+    LETTERS = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+    # Byte-level models know a byte as a visible character: itself, or one after U+0100.
+    HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    VISIBLE = {b: 256 + i for i, b in enumerate(HIDDEN)}
 
     def __init__(self, path: str):
         super().__init__()
@@ -49,25 +58,32 @@ class WordIds(dict):
         self.plain = self._takes_words_lower_cased()
 
     def _takes_words_lower_cased(self) -> bool:
-        """Whether a word of A-Z goes into the model in lower case, else unchanged."""
-        word = "abcdefghijklmnopqrstuvwxyz"
-        direct = [t.id for t in self.tokenizer.model.tokenize(word)]
-        return all(self.tokenizer.encode(w, add_special_tokens=False).ids == direct for w in (word, word.upper()))
+        """Whether words of letters go into the model in lower case and as bytes."""
+        words = ["abcdefghijklmnopqrstuvwxyz", "".join(map(chr, [*range(0xDF, 0xF7), *range(0xF8, 0x100)])), "naïveté"]
+        return all(self._whole(w) == self._direct(word) for word in words for w in (word, "".join(
+            c.upper() if c not in "ßÿ" else c for c in word))) and self._whole("é$$.") == self._direct("é") + self._whole("$$.")
+
+    def _whole(self, word: str) -> bytes:
+        return _packed_ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def _direct(self, word: str) -> bytes:
+        """The ids of a word of lower-case letters, five times faster."""
+        seen = word if word.isascii() else word.encode().decode("latin-1").translate(self.VISIBLE)
+        return _packed_ids([t.id for t in self.tokenizer.model.tokenize(seen)])
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS or self.held_bytes > CACHED_BYTES:
             self.clear()
             self.held_bytes = 0
-        lower = word.lower()
+        text = word.decode()
+        lower = text.lower()
         simple = self.LETTERS.fullmatch(lower) if self.plain else None
         if simple and simple[2]:
-            ids = self[simple[1]] + self[simple[2]]
-        elif simple and lower != word:
-            ids = self[lower]
-        elif simple:  # five times faster than the whole tokenizer
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], "<u4").tobytes()
+            ids = self[simple[1].encode()] + self[simple[2].encode()]
+        elif simple and lower != text:
+            ids = self[lower.encode()]
         else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            ids = self._direct(text) if simple else self._whole(text)
         self[word] = ids
         self.held_bytes += len(word) + len(ids)
         return ids

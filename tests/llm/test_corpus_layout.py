@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from parcelstar.llm.mixing import mix_sources, source_targets, word_count
-from parcelstar.llm.packing import best_fit, pack_documents, pack_sequences
+from parcelstar.llm.packing import WordIds, best_fit, pack_documents, pack_sequences
 from parcelstar.llm.sharding import assign_shards, cut_points
 
 
@@ -147,3 +147,10 @@ def test_pieces_ordered_by_length_fill_sequences(spark):
     rows = pack_sequences(ordered, 4000, items_at_once=3000)
     assert rows.count() == 60_000
     assert rows.select("sequence_id").distinct().count() <= 30_300
+
+
+def test_word_ids_equal_the_whole_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "It's DON'T naïve, ÉTÉ... straße.). x×y a_b $$$ 12a é́ ÿŸ ẞ İx ﬁn 漢字 ___é word*** 'tis l'été"
+    ids = np.frombuffer(WordIds(path).of_text(text.encode()), "<u4").tolist()
+    assert ids == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
