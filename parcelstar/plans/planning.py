@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions import aggregates as A
 from parcelstar.functions.numeric import MONEY, pct, pct_or_zero, r2
+from parcelstar.operators.layout import spread
 from parcelstar.operators.measures import measure, selected_value
 from parcelstar.operators.model import with_main_product
 
@@ -186,16 +187,18 @@ def customer_late_streaks(fact: DataFrame) -> DataFrame:
 
     A customer with very many orders never stands in one task with all of them:
     each day is summed up alone, by how many orders are late at its start, at
-    its end and in a row, and the days are then joined in order."""
+    its end and in a row, and the days are then joined in order.  A day is
+    followed in the order that its rows are sorted in, so they are held once."""
     day = ["customer_id", "order_date"]
-    so_far = Window.partitionBy(*day).orderBy("order_id").rowsBetween(Window.unboundedPreceding, 0)
-    runs = (fact.withColumn("run", F.sum(1 - F.col("is_late")).over(so_far))  # late orders follow the on-time one that starts their run
-            .groupBy(*day, "run").agg(F.sum("is_late").alias("late"), F.count("*").alias("n"), F.sum(F.col("order_value").cast(MONEY)).alias("value"),
-                                      F.sum(F.when(F.col("is_late") == 1, F.col("order_value").cast(MONEY))).alias("late_value")))
-    days = runs.groupBy(*day).agg(
-        F.sum("n").alias("n"), F.sum("late").alias("late"), F.sum("value").alias("value"), F.sum("late_value").alias("late_value"),
-        F.coalesce(F.sum(F.when(F.col("run") == 0, F.col("late"))), F.lit(0)).alias("first"), F.max("late").alias("longest"),
-        F.max_by("late", "run").alias("last"), (F.max("run") > 0).alias("broken"))
+    in_order = Window.partitionBy(*day).orderBy("order_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    value, on_time = F.col("order_value").cast(MONEY), F.col("is_late") == 0
+    placed = spread(fact.select(*day, "order_id", "is_late", "order_value"), *day).withColumn("place", F.row_number().over(in_order))
+    followed = placed.withColumn("run", F.col("place") - F.coalesce(F.max(F.when(on_time, F.col("place"))).over(so_far), F.lit(0)))
+    days = followed.groupBy(*day).agg(
+        F.count("*").alias("n"), F.sum("is_late").alias("late"), F.sum(value).alias("value"), F.sum(F.when(~on_time, value)).alias("late_value"),
+        F.coalesce(F.min(F.when(on_time, F.col("place"))) - 1, F.count("*")).alias("first"), F.max("run").cast("long").alias("longest"),
+        (F.count("*") - F.coalesce(F.max(F.when(on_time, F.col("place"))), F.lit(0))).alias("last"), (F.min("is_late") == 0).alias("broken"))
     per = days.groupBy("customer_id").agg(
         F.sum("n").alias("total_orders"), F.sum("late").alias("late_orders"), F.coalesce(F.sum("value").cast("double"), F.lit(0.0)).alias("total_revenue"),
         F.coalesce(F.sum("late_value").cast("double"), F.lit(0.0)).alias("late_revenue"), F.max("order_date").alias("last_order_date"),
