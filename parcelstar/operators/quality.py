@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from parcelstar import config
 from parcelstar.functions.dates import parse_iso_date
 from parcelstar.functions.numeric import MONEY, r2, round_half_even
+from parcelstar.operators.layout import spread
 from parcelstar.operators.quantiles import exact_quantiles
 
 
@@ -42,9 +43,18 @@ def missing_summary(df: DataFrame) -> DataFrame:
 
 def duplicate_counts(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """One row: rows and duplicates (rows beyond the first of each group of
-    rows equal on ``subset``, all columns by default; NULL equals NULL)."""
-    subset = list(subset or df.columns)
-    groups = df.groupBy(*[F.col(_q(c)) for c in subset]).agg(F.count(F.lit(1)).alias("__n"))
+    rows equal on ``subset``, all columns by default; NULL equals NULL).
+
+    Few rows are equal, so the rows are dealt out before they are grouped: a
+    task then holds the groups of its share, not of all it reads.  Only rows
+    without a key may be many; they are counted where they are."""
+    cols = [F.col(_q(c)) for c in subset or df.columns]
+    count = F.count(F.lit(1)).alias("__n")
+    groups = lambda rows: spread(rows.select(*cols), *cols).groupBy(*cols).agg(count).select("__n")
+    if len(cols) == 1:
+        groups = groups(df.where(cols[0].isNotNull())).union(df.where(cols[0].isNull()).agg(count).where("__n > 0"))
+    else:
+        groups = groups(df)
     return groups.agg(F.sum("__n").cast("long").alias("rows"), F.sum(F.col("__n") - 1).cast("long").alias("duplicates"))
 
 

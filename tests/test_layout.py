@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from factrows import fact_rows
+from parcelstar.operators.quality import duplicate_counts
 from parcelstar.plans import planning
 
 
@@ -14,3 +15,13 @@ def _plan(spark, df) -> str:
 def test_streaks_follow_small_shares_of_the_days(spark):
     plan = _plan(spark, planning.customer_late_streaks(fact_rows(spark, [{"customer_id": "K1"}])))
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_duplicates_are_dealt_out_before_they_are_grouped(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), (None, 1), (None, 1), (None, None), ("b", 1), ("b", 1)], "k string, v int")
+    assert tuple(duplicate_counts(rows, ["k"]).first()) == (7, 4)
+    assert tuple(duplicate_counts(rows).first()) == (7, 2)
+    assert tuple(duplicate_counts(rows.where("k = 'a'"), ["k"]).first()) == (2, 1)
+    assert tuple(duplicate_counts(rows.limit(0), ["k"]).first()) == (None, None)
+    plan = _plan(spark, duplicate_counts(rows))
+    assert plan.rindex("HashAggregate(keys=[k") < plan.index("REPARTITION_BY_NUM")
