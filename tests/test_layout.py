@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 from factrows import fact_rows
 from parcelstar.operators.quality import duplicate_counts
 from parcelstar.plans import planning
+from parcelstar.sources.schemas import CARRIERS
+from parcelstar.sources.tables import one_row_a_line, read_csv_fields
 
 
 def _plan(spark, df) -> str:
@@ -25,3 +29,21 @@ def test_duplicates_are_dealt_out_before_they_are_grouped(spark):
     assert tuple(duplicate_counts(rows.limit(0), ["k"]).first()) == (None, None)
     plan = _plan(spark, duplicate_counts(rows))
     assert plan.rindex("HashAggregate(keys=[k") < plan.index("REPARTITION_BY_NUM")
+
+
+@pytest.mark.parametrize("name, in_lines", [("North", True), ('"No ""1"", East"', True), ('"two\nlines"', False), ("a\rb", False)])
+def test_large_extracts_are_read_in_parts(spark, scratch, name, in_lines):
+    """Made-up carriers; a field with a line break keeps it."""
+    head = "carrier_id,carrier_name,carrier_type,service_level\n"
+    with open(f"{scratch}/carriers.csv", "w", newline="") as f:
+        f.write(head + "".join(f"C{i},{name},Air,Express\n" for i in range(2000)))
+    assert one_row_a_line(spark, f"{scratch}/carriers.csv") == in_lines
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        fields = read_csv_fields(spark, f"{scratch}/carriers.csv", CARRIERS)
+        assert (fields.rdd.getNumPartitions() > 1) == in_lines
+        want = name.strip('"').replace('""', '"')
+        assert fields.where(fields.carrier_name == want).select("carrier_id").distinct().count() == fields.count() == 2000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
