@@ -35,6 +35,7 @@ from parcelstar.sources.tables import RawTables, read_parquet, write_csv
 log = logging.getLogger(__name__)
 
 PUBLISHED_TABLES = STAR_TABLES[:-1]
+MONTH_PARTS = 16
 CHANGES = {"orders_before": "long", "orders_after": "long", "added": "long", "removed": "long", "changed": "long",
            "revenue_before": MONEY, "revenue_after": MONEY}
 
@@ -148,16 +149,17 @@ def read_star(spark: SparkSession, star_dir: str) -> Star:
 def publish_star(star: Star, dest: str, register: bool = True) -> DataFrame:
     """Publish a new version of the five dimensions and the fact, laid out by order month
     (one folder per ``order_year_month``, rows sorted by order id within a
-    file) so that date slicers prune files.  The fact is range-partitioned on
-    (month, order id), so a busy month is spread over several tasks and each
-    task writes files for only a few months.  Then register the published
+    file) so that date slicers prune files.  The fact is dealt out by month and
+    a part of the order ids, so a busy month is spread over several tasks, each
+    task writes files for only a few months, and the fact is computed once: no
+    sample of it is needed to find ranges.  Then register the published
     tables and the eight views by name and report the row counts read back."""
     spark = star.spark
     root = new_version_dir(dest)
     paths = {t: _path(root, t) for t in PUBLISHED_TABLES}
     for t in PUBLISHED_TABLES[:-1]:
         write_parquet(star.table(t), paths[t])
-    fact = (star.fact.repartitionByRange("order_year_month", "order_id")
+    fact = (star.fact.repartition("order_year_month", F.pmod(F.xxhash64("order_id"), F.lit(MONTH_PARTS)))
             .sortWithinPartitions("order_year_month", "order_id"))
     write_parquet(fact, paths["fact_orders"], partition_by="order_year_month")
     complete_version(spark, root)
@@ -181,7 +183,7 @@ def apply_extract(raw: RawTables, records: DataFrame, dest: str, staging_dir: st
     records.write.mode("append").parquet(kept)
     before = read_star(spark, current_version_dir(spark, dest)).fact if exists(spark, _path(dest, "versions/*/_complete")) else None
     everything = raw.with_table("order_headers", spark.read.parquet(kept))
-    publish_star(Star(spark, everything, staging_dir).store_fact(), dest, register=False)
+    publish_star(Star(spark, everything, staging_dir), dest, register=False)
     after = read_star(spark, current_version_dir(spark, dest)).fact
     return changes_by_month(after.limit(0) if before is None else before, after)
 
@@ -189,11 +191,16 @@ def apply_extract(raw: RawTables, records: DataFrame, dest: str, staging_dir: st
 def changes_by_month(before: DataFrame, after: DataFrame) -> DataFrame:
     """Orders and revenue per order month in two states of the fact, and how
     many orders the month gained, lost and kept with other values.  An order
-    that moves to another month leaves one and enters the other."""
-    row = lambda df, name: df.select("order_id", F.struct(*FACT_ORDERS.names).alias(name))
+    that moves to another month leaves one and enters the other.
+
+    Whole rows are compared by a digest of 128 bits, so that only it, the month
+    and the value of an order are sent to its other state."""
+    fields = [c for name in FACT_ORDERS.names for c in (F.col(name), F.col(name).isNull())]  # a hash passes over NULLs
+    digest = F.struct(F.xxhash64(*fields).alias("low"), F.xxhash64(F.lit("high"), *fields).alias("high")).alias("digest")
+    row = lambda df, name: df.select("order_id", F.struct("order_year_month", "order_value", digest).alias(name))
     both = row(before, "b").join(row(after, "a"), "order_id", "full")
     same_month = F.coalesce(F.col("a.order_year_month") == F.col("b.order_year_month"), F.lit(False))
-    changed = same_month & ~F.col("a").eqNullSafe(F.col("b"))
+    changed = same_month & (F.col("a.digest") != F.col("b.digest"))
     money = lambda c: F.col(c).cast(MONEY)
     side = lambda name, **counts: F.when(F.col(name).isNotNull(), F.struct(
         F.col(f"{name}.order_year_month").alias("order_year_month"),

@@ -109,3 +109,13 @@ def test_changes_by_month(spark):
     new = fact_rows(spark, [{"order_date": day(1)}, {"order_date": day(1)}, {"order_date": day(3), "order_value": None}])
     assert [tuple(r) for r in jobs.changes_by_month(old, new).collect()] == [
         ("2024-01", 3, 2, 0, 1, 1, 30.0, 20.0), ("2024-02", 1, 0, 0, 1, 0, 10.0, 0.0), ("2024-03", 0, 1, 1, 0, 0, 0.0, 0.0)]
+
+
+def test_a_value_that_moves_to_another_column_is_a_change(spark):
+    """Orders are compared by a digest, in which NULLs must count too."""
+    old, new = fact_rows(spark, [{"region": "Asia"}, {}]), fact_rows(spark, [{"country": "Asia"}, {}])
+    changes = jobs.changes_by_month(old, new)
+    assert [r.changed for r in changes.collect()] == [1]
+    changes.createOrReplaceTempView("changes_for_plan")
+    sent = [line for line in spark.sql("EXPLAIN FORMATTED SELECT * FROM changes_for_plan").first()[0].splitlines() if "xxhash64" in line]
+    assert sent
