@@ -22,9 +22,13 @@ def strip_whitespace(c: Column | str) -> Column:
 
 
 def normalize_category(c: Column | str, allowed: Sequence[str], default: str) -> Column:
-    """Strip and title-case a label; unknown or NULL labels become ``default``."""
+    """Strip and title-case a label; unknown or NULL labels become ``default``.
+
+    Most labels need no repair and are kept at once, because title-casing
+    costs far more than looking a label up."""
+    known = F.create_map(*(F.lit(label) for name in allowed for label in (name, name)))
     titled = F.initcap(F.lower(strip_whitespace(c)))
-    return F.when(titled.isin(list(allowed)), titled).otherwise(F.lit(default))
+    return F.when(_col(c).isin(list(allowed)), _col(c)).otherwise(F.coalesce(known[titled], F.lit(default)))
 
 
 def delay_bucket(delay_days: Column | str) -> Column:
