@@ -7,6 +7,8 @@ Rounding is half-to-even on ``x * 10**n``, which is how NumPy and pandas round.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -15,6 +17,10 @@ from pyspark.sql.types import DecimalType
 # amounts and the 4-place outlier cap) and its summation type.
 MONEY = DecimalType(18, 4)
 
+# Amounts below this are added up as whole numbers of 1/10,000 by small_group_sum:
+# 90 million of them fit a long.
+SMALL_AMOUNT = 1e7
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -39,6 +45,23 @@ def money_sum(c: Column | str) -> Column:
     return F.sum(_col(c).cast(MONEY)).cast("double")
 
 
+def small_group_sum(c: Column | str) -> Column:
+    """:func:`money_sum` for groups of at most 90 million rows, such as the
+    lines of an order, without a decimal per row.
+
+    An amount of at most 4 places is a whole number of 1/10,000 and is added
+    as such; one with more places is first rounded as a decimal.  Large amounts
+    are added up as decimals beside them."""
+    c = _col(c)
+    small, units = F.abs(c) < SMALL_AMOUNT, F.rint(c * F.lit(1e4))
+    rounded = (c.cast(MONEY) * F.lit(10_000)).cast("long")
+    low = F.sum(F.when(small, F.when(units / F.lit(1e4) == c, units.cast("long")).otherwise(rounded)))
+    high = F.sum(F.when(~small, c.cast(MONEY)))
+    both = F.coalesce(low, F.lit(0)).cast("decimal(20,0)") * F.lit(Decimal("0.0001")) + F.coalesce(high, F.lit(0).cast(MONEY))
+    return (F.when(high.isNull() & (F.abs(low) <= 2**53), low / F.lit(1e4))
+            .when(low.isNotNull() | high.isNotNull(), both.cast("double")))
+
+
 def money_mean(c: Column | str) -> Column:
     """Mean of an amount column from its exact sum; NULLs are skipped."""
     return F.try_divide(money_sum(c), F.count(_col(c)).cast("double"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from parcelstar import config
 from parcelstar.functions import dates as d
 from parcelstar.functions.labels import delay_bucket
-from parcelstar.functions.numeric import money_mean, money_sum, r2, r4, safe_ratio
+from parcelstar.functions.numeric import r2, r4, safe_ratio, small_group_sum
 from parcelstar.operators.cleaning import clean_order_lines, clean_orders, parquet_stage
 from parcelstar.operators.quantiles import exact_quantiles
 from parcelstar.sources.schemas import ANALYTICS, FACT_ORDERS
@@ -90,12 +90,13 @@ def rollup_order_lines(lines: DataFrame) -> DataFrame:
     """Per order with lines: items, line count, unweighted mean price (r2)
     and discount (r4), line value (r2) and the main product, the product of
     the largest line total (ties to the smallest order_line_id)."""
+    mean = lambda c: F.try_divide(small_group_sum(c), F.count(c).cast("double"))
     return lines.groupBy("order_id").agg(
         F.sum("quantity").cast("long").alias("total_items"),
         F.count(F.lit(1)).alias("total_lines"),
-        r2(money_mean("unit_price")).alias("avg_unit_price"),
-        r4(money_mean("discount")).alias("avg_discount"),
-        r2(money_sum("line_total")).alias("lines_total_value"),
+        r2(mean("unit_price")).alias("avg_unit_price"),
+        r4(mean("discount")).alias("avg_discount"),
+        r2(small_group_sum("line_total")).alias("lines_total_value"),
         F.min_by("product_id", F.struct((-F.col("line_total")).alias("neg_total"), F.col("order_line_id"))).alias("main_product_id"),
     )
 
@@ -140,8 +141,11 @@ def shipping_cost_ratio(cost="shipping_cost", value="order_value"):
 def build_fact_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The order-grain fact: clean orders left-joined to their line rollup
     (NULL line metrics for orders without lines), with date keys, delivery
-    metrics and the cost ratio."""
-    fact = orders.join(rollup_order_lines(lines), "order_id", "left")
+    metrics and the cost ratio.
+
+    An order has one rollup, so a task can look up those of its share in
+    memory and need not sort the orders."""
+    fact = orders.join(rollup_order_lines(lines).hint("shuffle_hash"), "order_id", "left")
     fact = add_date_attributes(fact)
     fact = add_delivery_metrics(fact)
     fact = fact.withColumn("shipping_cost_ratio", shipping_cost_ratio())
